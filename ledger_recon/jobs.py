@@ -7,10 +7,14 @@ to the batch jobs in :mod:`ledger_recon.plans.batch`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_recon.plans import purchases, sales
+from ledger_recon.functions.money import rate as money_rate
+from ledger_recon.plans import batch, checks, history, portal, purchases, reports, sales, suggestions
 from ledger_recon.plans.purchases import PurchaseLines
+from ledger_recon.session import new_run_dir
 from ledger_recon.sources.tables import Ledgers
 
 
@@ -106,3 +110,199 @@ def bucket_scale_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def itc_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.itc_at_risk(purchase_reconciliation(spark, tables_dir))
+
+
+# Reports and whole-period jobs
+
+def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report lines of every reconciled scope; also written as one text file per scope."""
+    books, portal = _sales(spark, tables_dir)
+    ex = sales.sales_reconciliation(books, portal).checkpoint()
+    scopes = sales.sales_scopes(books, portal).join(
+        sales.rejected_scopes(books, portal), ["filer_gstin", "return_period"], "left_anti")
+    lines = reports.sales_report(ex, sales.exception_counts(ex, scopes)).checkpoint()
+    reports.write_reports(lines, out_dir or os.path.join(new_run_dir(spark, "sales_report"), "reports"))
+    return lines
+
+
+def purchase_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report lines of every scope with purchase exceptions; also written per scope."""
+    ex = purchase_reconciliation(spark, tables_dir).checkpoint()
+    lines = reports.purchase_report(ex).checkpoint()
+    reports.write_reports(lines, out_dir or os.path.join(new_run_dir(spark, "purchase_report"), "reports"))
+    return lines
+
+
+# The period a filing job reconciles when none is given.
+DEFAULT_PERIOD = "062024"
+
+
+def reconcile_filing_period(spark: SparkSession, tables_dir: str, period: str = DEFAULT_PERIOD,
+                            out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "reconcile_filing_period")
+    return batch.reconcile_filing_period(spark, tables_dir, out_dir, period)
+
+
+def reconcile_all_periods(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "reconcile_all_periods")
+    return batch.reconcile_all_periods(spark, tables_dir, out_dir)
+
+
+# Data-quality checks
+
+def gstin_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.gstin_validation(Ledgers(spark, tables_dir))
+
+
+def duplicate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_bookings(Ledgers(spark, tables_dir).purchase_books)
+
+
+def redelivered_portal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.redelivered_portal_rows(Ledgers(spark, tables_dir))
+
+
+def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unparseable_dates(Ledgers(spark, tables_dir))
+
+
+def purchase_books_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.purchase_books_quarantine(Ledgers(spark, tables_dir).purchase_books)
+
+
+def tax_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.tax_arithmetic_check(Ledgers(spark, tables_dir))
+
+
+def tax_head_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.tax_head_consistency(Ledgers(spark, tables_dir))
+
+
+def note_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.note_type_variants(Ledgers(spark, tables_dir).portal_notes)
+
+
+def scope_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.scope_completeness(Ledgers(spark, tables_dir))
+
+
+def purchase_books_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.purchase_books_normalize(Ledgers(spark, tables_dir).purchase_books)
+
+
+def portal_net_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return checks.portal_net_notes(t.portal_invoices, t.portal_notes)
+
+
+# Analyses over periods
+
+def supplier_mismatch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.supplier_mismatch_history(supplier_summary(spark, tables_dir))
+
+
+def top_mismatched_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.top_mismatched_suppliers(supplier_mismatch_history(spark, tables_dir))
+
+
+def recurring_flagged_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.recurring_flagged_suppliers(supplier_summary(spark, tables_dir))
+
+
+def cross_period_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _purchase_lines(spark, tables_dir)
+    return history.cross_period_matches(purchases.purchase_reconciliation(lines), lines.portal)
+
+
+def pan_level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.pan_level_summary(supplier_summary(spark, tables_dir))
+
+
+def period_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _purchase_lines(spark, tables_dir)
+    return history.period_rollup(lines.books, lines.portal)
+
+
+def exception_aging(spark: SparkSession, tables_dir: str, as_of=history.DEFAULT_AS_OF) -> DataFrame:
+    return history.exception_aging(purchase_reconciliation(spark, tables_dir), as_of)
+
+
+# Portal analyses
+
+def _signed_portal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.signed_portal_lines(t.portal_invoices, t.portal_notes,
+                                      extra=("itc_availability", money_rate("rate").alias("rate")))
+
+
+def itc_unavailable_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.itc_unavailable_summary(_signed_portal(spark, tables_dir))
+
+
+def portal_tax_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.portal_tax_cube(_signed_portal(spark, tables_dir))
+
+
+def running_itc_by_filer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.running_itc_by_filer(_signed_portal(spark, tables_dir))
+
+
+def credit_note_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.credit_note_summary(Ledgers(spark, tables_dir).portal_notes)
+
+
+def irn_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.irn_reuse(t.portal_invoices, t.portal_notes)
+
+
+def supplier_filing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.supplier_filing_delay(t.portal_invoices, t.portal_notes)
+
+
+def late_landed_portal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.late_landed_portal_rows({n: getattr(t, n) for n in portal.PORTAL_TABLES})
+
+
+def supplier_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.supplier_name_history(t.portal_invoices, t.portal_notes)
+
+
+def approx_distinct_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.approx_distinct_suppliers(t.portal_invoices, t.portal_notes)
+
+
+def approx_taxable_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.approx_taxable_quantiles(_signed_portal(spark, tables_dir))
+
+
+def heavy_hitter_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return portal.heavy_hitter_suppliers(t.portal_invoices, t.portal_notes)
+
+
+# Suggestions for reviewers
+
+def invoice_level_purchase_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.invoice_level_purchase_match(_purchase_lines(spark, tables_dir))
+
+
+def near_match_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.near_match_invoice_numbers(purchase_reconciliation(spark, tables_dir))
+
+
+def one_to_one_line_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.one_to_one_line_pairing(_purchase_lines(spark, tables_dir))
+
+
+def exception_audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    return suggestions.exception_audit_sample(purchase_reconciliation(spark, tables_dir), seed)
+
+
+def related_supplier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Ledgers(spark, tables_dir)
+    return suggestions.related_supplier_groups(spark, t.portal_invoices, t.portal_notes)

@@ -124,7 +124,12 @@ def collapse(exceptions: DataFrame, extra=()) -> DataFrame:
 
 def purchase_reconciliation(lines: PurchaseLines, tolerance=TOLERANCE, digits=BUCKET_DIGITS) -> DataFrame:
     """Books-only and portal-only lines of flagged suppliers, equal rows collapsed."""
-    b, p = flagged_lines(lines, supplier_summary(lines, tolerance), digits)
+    return purchase_reconciliation_from(lines, supplier_summary(lines, tolerance), digits)
+
+
+def purchase_reconciliation_from(lines: PurchaseLines, summary: DataFrame, digits=BUCKET_DIGITS) -> DataFrame:
+    """The bucket match for the suppliers that ``summary`` flags."""
+    b, p = flagged_lines(lines, summary, digits)
     return collapse(unmatched_lines(b, p)).select(*EXCEPTION_COLUMNS)
 
 

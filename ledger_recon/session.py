@@ -40,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "ledger-recon",
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a fresh local one only if unset."""
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="ledger-recon-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
