@@ -15,6 +15,7 @@ from ledger_recon.functions.money import rate as money_rate
 from ledger_recon.plans import batch, checks, history, portal, purchases, reports, sales, suggestions
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.session import new_run_dir
+from ledger_recon.sources import sheets
 from ledger_recon.sources.tables import Ledgers
 
 
@@ -306,3 +307,21 @@ def exception_audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0)
 def related_supplier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Ledgers(spark, tables_dir)
     return suggestions.related_supplier_groups(spark, t.portal_invoices, t.portal_notes)
+
+
+# Uploaded workbooks, from their sheet rows
+
+def sheet_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.sheet_discovery(Ledgers(spark, tables_dir).sheet_rows)
+
+
+def workbook_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.workbook_validation(Ledgers(spark, tables_dir).sheet_rows)
+
+
+def sales_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.sales_sheet_binding(Ledgers(spark, tables_dir).sheet_rows)
+
+
+def purchase_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheets.purchase_sheet_binding(Ledgers(spark, tables_dir).sheet_rows)
