@@ -10,13 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledger_recon.functions.money import rate as money_rate
 from ledger_recon.plans import batch, checks, history, portal, purchases, reports, sales, suggestions
 from ledger_recon.plans.purchases import PurchaseLines
+from ledger_recon.schemas import TABLES
 from ledger_recon.session import new_run_dir
+from ledger_recon.streaming import incremental, landing
 from ledger_recon.sources import sheets
-from ledger_recon.sources.tables import Ledgers
+from ledger_recon.sources.tables import Ledgers, table_path
 
 
 def _purchase_lines(spark: SparkSession, tables_dir: str) -> PurchaseLines:
@@ -325,3 +329,79 @@ def sales_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchase_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.purchase_sheet_binding(Ledgers(spark, tables_dir).sheet_rows)
+
+
+# Streaming jobs, run over the landed tables read as streams
+
+def _stream_sources(tables_dir: str, names) -> dict:
+    return {n: table_path(tables_dir, n) for n in names}
+
+
+def portal_stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "portal_stream_landing")
+    frames = []
+    for name in portal.PORTAL_TABLES:
+        out = os.path.join(run, name)
+        landing.land_distinct(spark, table_path(tables_dir, name), name, out, os.path.join(run, "_checkpoint", name))
+        frames.append(spark.read.schema(TABLES[name]).parquet(out).select(
+            F.lit(name).alias("table_name"), "line_id", "filer_gstin", "return_period", "src_file", "row_no",
+            "loaded_at"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def incremental_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "incremental_sales_reconciliation")
+    incremental.incremental_sales_reconciliation(spark, _stream_sources(tables_dir, incremental.SALES_TABLES), run)
+    return incremental.current(spark, run, "sales_exceptions", sales_reconciliation(spark, tables_dir))
+
+
+def incremental_supplier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "incremental_supplier_summary")
+    incremental.incremental_supplier_summary(spark, _stream_sources(tables_dir, incremental.PURCHASE_TABLES), run)
+    return incremental.current(spark, run, "supplier_summary", supplier_summary(spark, tables_dir))
+
+
+def incremental_purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "incremental_purchase_reconciliation")
+    incremental.incremental_purchase_reconciliation(
+        spark, _stream_sources(tables_dir, incremental.PURCHASE_TABLES), run)
+    return incremental.current(spark, run, "purchase_exceptions", purchase_reconciliation(spark, tables_dir))
+
+
+def portal_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "portal_snapshot_upsert")
+    incremental.portal_snapshot_upsert(spark, _stream_sources(tables_dir, ("portal_invoices", "portal_notes")), run)
+    return incremental.snapshot(spark, run)
+
+
+def streaming_books_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "streaming_books_quarantine")
+    incremental.streaming_books_quarantine(spark, table_path(tables_dir, "purchase_books"), run)
+    clean = spark.read.schema(TABLES["purchase_books"]).parquet(os.path.join(run, "clean"))
+    quarantined = spark.read.parquet(os.path.join(run, "quarantine"))
+    return (clean.select("line_id", F.lit("clean").alias("status"),
+                         F.array().cast("array<string>").alias("reasons"))
+            .unionByName(quarantined.select("line_id", F.lit("quarantined").alias("status"), "reasons")))
+
+
+def hourly_portal_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "hourly_portal_arrivals")
+    incremental.hourly_portal_arrivals(spark, _stream_sources(tables_dir, portal.PORTAL_TABLES), run)
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("landed_on", T.DateType()),
+                           T.StructField("window_start", T.TimestampType()), T.StructField("rows", T.LongType()),
+                           T.StructField("filers", T.LongType()), T.StructField("files", T.LongType())])
+    return landing.read_current(spark, os.path.join(run, "result"), schema,
+                                ["table_name", "window_start", "rows", "filers", "files"])
+
+
+def late_arrival_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "late_arrival_alerts")
+    incremental.late_arrival_alerts(spark, _stream_sources(tables_dir, portal.PORTAL_TABLES), run)
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("filer_gstin", T.StringType()),
+                           T.StructField("return_period", T.StringType()),
+                           T.StructField("first_late_at", T.TimestampType()),
+                           T.StructField("late_rows", T.LongType()), T.StructField("late_files", T.LongType())])
+    return landing.read_current(spark, os.path.join(run, "result"), schema, schema.fieldNames())
