@@ -119,22 +119,31 @@ def itc_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports and whole-period jobs
 
+def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and read it back, cutting its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def sales_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report lines of every reconciled scope; also written as one text file per scope."""
+    run = new_run_dir(spark, "sales_report")
     books, portal = _sales(spark, tables_dir)
-    ex = sales.sales_reconciliation(books, portal).checkpoint()
+    ex = _materialise(spark, sales.sales_reconciliation(books, portal), os.path.join(run, "exceptions"))
     scopes = sales.sales_scopes(books, portal).join(
         sales.rejected_scopes(books, portal), ["filer_gstin", "return_period"], "left_anti")
-    lines = reports.sales_report(ex, sales.exception_counts(ex, scopes)).checkpoint()
-    reports.write_reports(lines, out_dir or os.path.join(new_run_dir(spark, "sales_report"), "reports"))
+    lines = _materialise(spark, reports.sales_report(ex, sales.exception_counts(ex, scopes)),
+                         os.path.join(run, "lines"))
+    reports.write_reports(lines, out_dir or os.path.join(run, "reports"))
     return lines
 
 
 def purchase_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report lines of every scope with purchase exceptions; also written per scope."""
-    ex = purchase_reconciliation(spark, tables_dir).checkpoint()
-    lines = reports.purchase_report(ex).checkpoint()
-    reports.write_reports(lines, out_dir or os.path.join(new_run_dir(spark, "purchase_report"), "reports"))
+    run = new_run_dir(spark, "purchase_report")
+    ex = _materialise(spark, purchase_reconciliation(spark, tables_dir), os.path.join(run, "exceptions"))
+    lines = _materialise(spark, reports.purchase_report(ex), os.path.join(run, "lines"))
+    reports.write_reports(lines, out_dir or os.path.join(run, "reports"))
     return lines
 
 

@@ -84,8 +84,17 @@ def portal_purchase_lines(invoices: DataFrame, notes: DataFrame, extra=()) -> Da
 
 
 def distinct_lines(df: DataFrame, keys=("line_id",)) -> DataFrame:
-    """Drop re-delivered copies: rows sharing a landing id are equal in every column."""
-    return df.dropDuplicates(list(keys))
+    """Drop re-delivered copies.
+
+    Rows sharing a landing id (``keys``) are equal in every column, so the
+    distinct rows of any projection that keeps the id are the distinct
+    landed lines. Grouping on the whole row, rather than keeping the first
+    value of each other column, lets Spark use a hash aggregate with
+    map-side combining.
+    """
+    if not set(keys) <= set(df.columns):
+        raise ValueError(f"distinct_lines needs {keys} in the projection")
+    return df.distinct()
 
 
 def name_order():

@@ -118,8 +118,12 @@ def unmatched_lines(b: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def collapse(exceptions: DataFrame, extra=()) -> DataFrame:
-    """Exception rows equal in side, scope and the seven line columns become one."""
-    return exceptions.dropDuplicates(["side", *SCOPE, *PURCHASE_KEY, *extra])
+    """Exception rows equal in side, scope and the seven line columns become one.
+
+    The supplier's name depends on scope and supplier only, so it rides
+    along in the distinct rows without changing which rows are equal.
+    """
+    return exceptions.select("side", *SCOPE, *PURCHASE_KEY, "party_name", *extra).distinct()
 
 
 def purchase_reconciliation(lines: PurchaseLines, tolerance=TOLERANCE, digits=BUCKET_DIGITS) -> DataFrame:
