@@ -11,8 +11,8 @@ sys.path.insert(0, str(REPO))
 # Python workers start from the JVM's environment; they need the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join([str(REPO), os.environ.get("PYTHONPATH", "")])
 
-from ledger_recon.schemas import TABLES  # noqa: E402
-from ledger_recon.session import build_session  # noqa: E402
+from ledger_recon.schemas import TABLES
+from ledger_recon.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -35,15 +35,31 @@ def test_bucket_ties_to_even(spark, value, expected):
     assert int(one(spark, lambda c: money.bucket(money.money(c)), value, "double")) == expected
 
 
+def plain_check(first14: str) -> str:
+    """The check character computed in plain Python, one character at a time."""
+    total = 0
+    for pos, ch in enumerate(first14, 1):
+        product = gstin.BASE36.index(ch) * (2 if pos % 2 == 0 else 1)
+        total += product // 36 + product % 36
+    return gstin.BASE36[(36 - total % 36) % 36]
+
+
 def test_gstin_check_character(spark):
-    # Made-up identifiers, built for the test; the second has a wrong check character.
-    good = "27AAPFU0939F1ZV"
+    # A made-up identifier for the test, completed with its own check character.
+    base = "27QWXYZ4321K1Z"
+    good = base + plain_check(base)
+    wrong = base + ("A" if good[-1] != "A" else "B")
     assert one(spark, gstin.gstin_problem, good) is None
-    assert one(spark, gstin.gstin_problem, good[:-1] + "A") == "check"
+    assert one(spark, gstin.gstin_problem, wrong) == "check"
     assert one(spark, gstin.gstin_problem, good.lower()) == "pattern"
     assert one(spark, gstin.gstin_problem, good + " ") == "length"
 
 
+@pytest.mark.parametrize("base", ["09UOXZV5761Q1Z", "24EFIZT1522R1Z", "00AAAAA0000A1Z", "99ZZZZZ9999Z9Z"])
+def test_gstin_check_matches_plain_python(spark, base):
+    assert one(spark, gstin.check_character, base + "0") == plain_check(base)
+
+
 def test_periods(spark):
     assert one(spark, lambda c: periods.period_of_index(periods.month_index(c) + 1), "122024") == "012025"
     assert one(spark, periods.quarter_label, "012024") == "Q4 2023-24"
