@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ledger-recon",
@@ -39,21 +38,32 @@ def build_session(master: str | None = None, app_name: str = "ledger-recon",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only if unset."""
+    """The folder that the driver and all executors share, from ``spark.checkpoint.dir``.
+
+    Only a session on one machine may do without the setting: it gets a fresh
+    temporary folder. On a cluster that folder would differ between machines,
+    so a missing setting is an error there.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="ledger-recon-ckpt-")
-        spark.sparkContext.setCheckpointDir(current)
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-recon-ckpt-"))
         current = spark.sparkContext.getCheckpointDir()
     return current
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder of its own for one run of a job, inside the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "ledger_recon", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run of a job, inside the shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/ledger_recon/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder as Parquet and read it back.
+
+    Later steps start from the written rows, so that a lost executor repeats
+    reads, not the work before them, and every reader sees the same rows.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

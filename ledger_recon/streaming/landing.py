@@ -8,9 +8,9 @@ batch that is run again after a stop adds nothing twice.
 
 from __future__ import annotations
 
-import os
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +23,8 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path if os.path.isdir(path) else path + "*")
+    # A file stream takes a folder or a pattern; this pattern matches exactly the one path.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_end(query) -> None:
@@ -78,10 +79,13 @@ def split_tables(batch: DataFrame, names) -> dict:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if os.path.isdir(path) and any(p.endswith(".parquet") or p.startswith("part-") or "=" in p
-                                   for p in os.listdir(path)):
+    """The table at ``path`` on any file system, or no rows if nothing has been written there yet."""
+    try:
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys=("line_id",),
