@@ -28,15 +28,19 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted to the labelled ones, scores as poor."""
-    model = quality_model.fit(docs, jobs.table(spark, sf_dir, "labels"))
+    model = quality_model.fit(jobs.table(spark, sf_dir, "documents"), jobs.table(spark, sf_dir, "labels"))
     return _kept(docs, lambda rows: quality_model.with_features(rows, "_text").filter(model.score() >= jobs.GOOD_SCORE))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and of rows equal in id the first."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by id and text, so that null or repeated ids lose no text.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.md5("text").alias("digest")).alias("key"), "text")
+    first = (simhash.near_duplicates(rows, "key", "text", shingle_words=4, max_bits=4)
+             .select(F.col("component_id").alias("first")).distinct())
+    return rows.join(first, F.col("key").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
