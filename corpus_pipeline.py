@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut strings of 400 bytes or more that occur again; documents stay, with what is left of their text."""
     cut = repeated_spans.without_repeats(docs.select(F.struct("*").alias("row"), "text"), "row", "text", length=400)
     # A cut can fall within a character; what is left of the character goes too.
-    text = F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
     changed = F.size("removed") > 0
     return cut.select("row.*", changed.alias("_changed"), text.alias("_text")).select(
         *[{"text": F.when(F.col("_changed"), F.col("_text")).otherwise(F.col("text")),
