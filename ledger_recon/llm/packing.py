@@ -76,8 +76,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for b in batches:
             row, out = [], []
-            for i, text in enumerate(b["text"].to_pylist()):
-                ids = encode(text) + close
+            for i, ids in enumerate(encode(b["text"].to_pylist())):
+                ids += close
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for k, (start, end) in enumerate(zip(cuts, cuts[1:])):

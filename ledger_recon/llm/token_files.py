@@ -34,7 +34,7 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "
         kind = id_kind(max(encoder.tokenizer.get_vocab_size(), end_id + 1))
         close = np.array([end_id], kind).tobytes()
         for b in batches:
-            ids = [np.frombuffer(encoder.encode(t), "<u4").astype(kind).tobytes() + close for t in b["text"].to_pylist()]
+            ids = [np.frombuffer(i, "<u4").astype(kind).tobytes() + close for i in encoder.encode(b["text"].to_pylist())]
             yield pa.record_batch([b["id"], pa.array(ids, pa.binary()), np.full(len(ids), int(kind[-1]), np.int32)],
                                   ["id", "ids", "width"])
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary, width int")
