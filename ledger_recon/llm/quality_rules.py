@@ -17,7 +17,7 @@ from ledger_recon.llm.text_statistics import with_statistics
 from ledger_recon.session import saved
 
 #: Rows that the order of the rules is estimated on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 300
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
@@ -59,8 +59,10 @@ def judged(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_RO
     """
     measured = with_statistics(docs, text_col)
     rules = further_rules(text_col, "stats")
-    names = ordered_rules(saved(with_statistics(docs.limit(sample_rows), text_col).select(text_col, "stats"), "rule-sample"),
-                          rules)
+    texts = docs.sparkSession.createDataFrame(docs.select(text_col).take(sample_rows), f"`{text_col}` string")
+    # Each text ten times over, so that the evaluation outweighs the start of a job.
+    sample = with_statistics(texts, text_col).withColumn("_time", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    names = ordered_rules(saved(sample, "rule-sample"), rules)
     verdict = F.when(F.col("base_failed"), "base")
     for name in names:
         verdict = verdict.when(rules[name], name)
