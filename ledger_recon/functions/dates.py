@@ -13,11 +13,11 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
 
 # Each form: whole-text pattern, and the groups holding day, month and year.
 _FORMS = {
-    "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 3, 2, 1),
-    "d/M/yyyy": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 1, 2, 3),
-    "d-M-yyyy": (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 1, 2, 3),
-    "d-MMM-yyyy": (r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$", 1, 2, 3),
-    "d-MMM-yy": (r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$", 1, 2, 3),
+    "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 3, 2, 1),
+    "d/M/yyyy": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 1, 2, 3),
+    "d-M-yyyy": (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", 1, 2, 3),
+    "d-MMM-yyyy": (r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})\z", 1, 2, 3),
+    "d-MMM-yy": (r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z", 1, 2, 3),
 }
 
 SALES_FORMS = ("yyyy-MM-dd", "d/M/yyyy", "d-M-yyyy", "d-MMM-yyyy", "d-MMM-yy")

@@ -7,6 +7,7 @@ to the batch jobs in :mod:`ledger_recon.plans.batch`.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledger_recon.functions.money import rate as money_rate
-from ledger_recon.plans import batch, checks, history, portal, purchases, reports, sales, suggestions
+from ledger_recon.plans import batch, checks, followup, history, portal, purchases, reports, sales, suggestions
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.schemas import TABLES
-from ledger_recon.session import new_run_dir
+from ledger_recon.session import new_run_dir, saved
 from ledger_recon.streaming import incremental, landing
 from ledger_recon.sources import sheets
 from ledger_recon.sources.tables import Ledgers, table_path
@@ -94,7 +95,10 @@ def bucket_matched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchases.purchase_reconciliation(_purchase_lines(spark, tables_dir))
+    lines = _purchase_lines(spark, tables_dir)
+    # The summary is needed on both sides of the match; written once, it is not worked out again.
+    summary = saved(purchases.supplier_summary(lines), "supplier-summary")
+    return purchases.purchase_reconciliation_from(lines, summary)
 
 
 def purchase_exceptions_before_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,12 +180,16 @@ def redelivered_portal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.redelivered_portal_rows(Ledgers(spark, tables_dir))
 
 
-def unparseable_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.unparseable_dates(Ledgers(spark, tables_dir))
+def unparseable_dates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows with an unreadable date, also written as the quarantine table ``out_dir``."""
+    return _materialise(spark, checks.unparseable_dates(Ledgers(spark, tables_dir)),
+                        out_dir or new_run_dir(spark, "unparseable_dates"))
 
 
-def purchase_books_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.purchase_books_quarantine(Ledgers(spark, tables_dir).purchase_books)
+def purchase_books_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incomplete register rows with their reasons, also written as the quarantine table ``out_dir``."""
+    return _materialise(spark, checks.purchase_books_quarantine(Ledgers(spark, tables_dir).purchase_books),
+                        out_dir or new_run_dir(spark, "purchase_books_quarantine"))
 
 
 def tax_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,7 +327,18 @@ def exception_audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0)
 
 def related_supplier_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Ledgers(spark, tables_dir)
-    return suggestions.related_supplier_groups(spark, t.portal_invoices, t.portal_notes)
+    return suggestions.related_supplier_groups(t.portal_invoices, t.portal_notes)
+
+
+# Follow-up after a reconciliation
+
+def purchase_exception_changes(spark: SparkSession, tables_dir: str,
+                               since: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    return followup.purchase_exception_changes(Ledgers(spark, tables_dir), since)
+
+
+def supplier_gstin_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.supplier_gstin_repair(_purchase_lines(spark, tables_dir))
 
 
 # Uploaded workbooks, from their sheet rows
@@ -328,16 +347,22 @@ def sheet_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.sheet_discovery(Ledgers(spark, tables_dir).sheet_rows)
 
 
-def workbook_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.workbook_validation(Ledgers(spark, tables_dir).sheet_rows)
+def workbook_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unusable workbooks with the first reason, also written as the table ``out_dir``."""
+    return _materialise(spark, sheets.workbook_validation(Ledgers(spark, tables_dir).sheet_rows),
+                        out_dir or new_run_dir(spark, "workbook_validation"))
 
 
-def sales_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.sales_sheet_binding(Ledgers(spark, tables_dir).sheet_rows)
+def sales_sheet_binding(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed lines of the sales workbooks, also written as the table ``out_dir``."""
+    return _materialise(spark, sheets.sales_sheet_binding(Ledgers(spark, tables_dir).sheet_rows),
+                        out_dir or new_run_dir(spark, "sales_sheet_binding"))
 
 
-def purchase_sheet_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.purchase_sheet_binding(Ledgers(spark, tables_dir).sheet_rows)
+def purchase_sheet_binding(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed lines of the purchase workbooks, also written as the table ``out_dir``."""
+    return _materialise(spark, sheets.purchase_sheet_binding(Ledgers(spark, tables_dir).sheet_rows),
+                        out_dir or new_run_dir(spark, "purchase_sheet_binding"))
 
 
 # Streaming jobs, run over the landed tables read as streams

@@ -2,9 +2,9 @@
 
 Each step writes its table and the next step reads that table back, so a
 later step never recomputes an earlier one and a lost executor only costs
-the step it was in. Tables are partitioned by filer and period and written
-with dynamic partition overwrite: a rerun, or a restart after a stop,
-replaces exactly the scopes it computes and leaves no duplicates.
+the step it was in. Tables are partitioned by period and filer. A rerun, or a
+restart after a stop, replaces the folders of the periods it computes, with
+nothing left over from earlier data and no duplicates.
 """
 
 from __future__ import annotations
@@ -23,10 +23,16 @@ STATUS_COLUMNS = ("filer_gstin", "return_period", "sales_exceptions", "suppliers
                   "flagged_suppliers", "purchase_exceptions", "sales_rejected")
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the scopes present in ``df`` under ``path``; other scopes stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SCOPE).parquet(path))
+def write_partitioned(df: DataFrame, path: str, period: str | None = None) -> None:
+    """Replace the table at ``path``, or only its folder of one period.
+
+    The whole period is replaced, so that a scope without rows this time
+    keeps none from an earlier run.
+    """
+    writer = df if period is None else df.drop("return_period")
+    by = ("return_period", "filer_gstin") if period is None else ("filer_gstin",)
+    (writer.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+     .parquet(path if period is None else f"{path}/return_period={period}"))
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -58,28 +64,28 @@ def reconcile(spark: SparkSession, tables_dir: str, out_dir: str, period: str |
 
     books, portal = t.sales_books, t.sales_portal
     ex = sales.sales_reconciliation(books, portal)
-    write_partitioned(ex, paths["sales_exceptions"])
+    write_partitioned(ex, paths["sales_exceptions"], period)
     rej = sales.rejected_rows(books, portal)
-    write_partitioned(rej, paths["sales_rejected"])
+    write_partitioned(rej, paths["sales_rejected"], period)
     ex_w = _read_scoped(spark, paths["sales_exceptions"], ex, period)
     rej_w = _read_scoped(spark, paths["sales_rejected"], rej, period)
 
     lines = PurchaseLines(t.purchase_books, t.portal_invoices, t.portal_notes)
     summary = purchases.supplier_summary(lines)
-    write_partitioned(summary, paths["supplier_summary"])
+    write_partitioned(summary, paths["supplier_summary"], period)
     summary_w = _read_scoped(spark, paths["supplier_summary"], summary, period)
     pex = purchases.purchase_reconciliation_from(lines, summary_w)
-    write_partitioned(pex, paths["purchase_exceptions"])
+    write_partitioned(pex, paths["purchase_exceptions"], period)
     pex_w = _read_scoped(spark, paths["purchase_exceptions"], pex, period)
 
     rejected = rej_w.select(*SCOPE).distinct()
     reported = sales.sales_scopes(books, portal).join(rejected, list(SCOPE), "left_anti")
     reports.write_reports(reports.sales_report(ex_w, sales.exception_counts(ex_w, reported)),
-                          paths["sales_report"])
-    reports.write_reports(reports.purchase_report(pex_w), paths["purchase_report"])
+                          paths["sales_report"], period)
+    reports.write_reports(reports.purchase_report(pex_w), paths["purchase_report"], period)
 
     status = status_rows(_all_scopes(t), ex_w, summary_w, pex_w, rejected)
-    write_partitioned(status, paths["status"])
+    write_partitioned(status, paths["status"], period)
     return _read_scoped(spark, paths["status"], status, period)
 
 

@@ -37,6 +37,9 @@ class PurchaseLines:
         # Copies are kept here: existence tests do not need them removed.
         self.portal_all = portal_purchase_lines(invoices, notes).filter(F.col("party_id").isNotNull())
         self.portal = distinct_lines(self.portal_all, ("part", "line_id"))
+        # Only what totals need, since all of it is compared to remove copies.
+        self.portal_amounts = distinct_lines(self.portal_all.select("part", "line_id", *PARTY, *AMOUNTS),
+                                             ("part", "line_id"))
 
 
 def _side_totals(lines: DataFrame, suffix: str) -> DataFrame:
@@ -60,7 +63,7 @@ def supplier_totals(lines: PurchaseLines) -> DataFrame:
         t = _side_totals(df, "x")
         return t.select(*SCOPE, F.lit(name).alias("side"), "party_id",
                         F.col("lines_x").alias("lines"), *[F.col(f"{c}_x").alias(c) for c in AMOUNTS])
-    return side(lines.books, "books").unionByName(side(lines.portal, "portal"))
+    return side(lines.books, "books").unionByName(side(lines.portal_amounts, "portal"))
 
 
 def is_same_expr(tolerance=TOLERANCE):
@@ -76,7 +79,7 @@ def supplier_summary(lines: PurchaseLines, tolerance=TOLERANCE) -> DataFrame:
     aggregates' partitioning on (scope, supplier), so it adds no shuffle.
     """
     books = _side_totals(lines.books, "books")
-    portal = _side_totals(lines.portal, "portal").join(supplier_names(lines.portal_all), list(PARTY), "left")
+    portal = _side_totals(lines.portal_amounts, "portal").join(supplier_names(lines.portal_all), list(PARTY), "left")
     out = books.join(portal, list(PARTY), "full_outer")
     for c in AMOUNTS:
         for s in ("books", "portal"):

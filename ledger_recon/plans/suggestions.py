@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_recon import SCOPE
 from ledger_recon.functions.gstin import pan
+from ledger_recon.functions.text import stripped
+from ledger_recon.operators.components import connected_components
 from ledger_recon.operators.lines import PURCHASE_KEY, books_purchase_lines, distinct_lines
 from ledger_recon.plans.purchases import PARTY, PurchaseLines, flagged_lines, supplier_summary
 
@@ -52,10 +54,10 @@ def near_match_invoice_numbers(exceptions: DataFrame) -> DataFrame:
     after_slash = F.expr("substr(invoice_no, instr(invoice_no, '/') + 1)")
     books = (exceptions.filter(F.col("side") == "books_only")
              .select(*PARTY, after_slash.alias("books_no"), F.col("taxable").alias("books_taxable"))
-             .withColumn("bn", F.upper(F.trim("books_no"))).filter(F.col("bn").isNotNull()))
+             .withColumn("bn", F.upper(stripped("books_no"))).filter(F.col("bn").isNotNull()))
     portal = (exceptions.filter(F.col("side") == "portal_only")
               .select(*PARTY, F.col("invoice_no").alias("portal_no"), F.col("taxable").alias("portal_taxable"))
-              .withColumn("pn", F.upper(F.trim("portal_no"))).filter(F.col("pn").isNotNull()))
+              .withColumn("pn", F.upper(stripped("portal_no"))).filter(F.col("pn").isNotNull()))
     bk = books.withColumn("key", F.explode(F.array_distinct(_deletion_keys(F.col("bn")))))
     pk = portal.withColumn("key", F.explode(F.array_distinct(_deletion_keys(F.col("pn")))))
     pairs = bk.join(pk, [*PARTY, "key"], "inner").withColumn("distance", F.levenshtein("bn", "pn"))
@@ -108,14 +110,11 @@ def normalised_name(c) -> F.Column:
     return F.regexp_replace(s, r"^m/s ", "")
 
 
-def related_supplier_groups(spark: SparkSession, invoices: DataFrame, notes: DataFrame,
-                            max_rounds: int = 1000) -> DataFrame:
+def related_supplier_groups(invoices: DataFrame, notes: DataFrame) -> DataFrame:
     """Connected components of suppliers linked by a shared PAN or normalised trade name.
 
-    Suppliers and their link values form a two-sided graph. Each round every
-    link value takes the least label of its suppliers and every supplier the
-    least label of its link values, both as map-side-combined aggregates, until
-    no label changes. Each round's labels are checkpointed to cut lineage.
+    Every supplier with a PAN or name is linked to the first supplier that has
+    it, so a name shared by many costs one link each, not one per pair.
     """
     rows = (invoices.select("supplier_gstin", "trade_name").unionByName(notes.select("supplier_gstin", "trade_name"))
             .filter(F.col("supplier_gstin").isNotNull()))
@@ -124,19 +123,10 @@ def related_supplier_groups(spark: SparkSession, invoices: DataFrame, notes: Dat
     by_name = (rows.select(F.col("supplier_gstin").alias("node"), normalised_name("trade_name").alias("n"))
                .filter(F.col("n").isNotNull() & (F.col("n") != ""))
                .select("node", F.concat(F.lit("n:"), F.col("n")).alias("attr")))
-    links = by_pan.unionByName(by_name).distinct().checkpoint()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        attr_label = links.join(labels, "node").groupBy("attr").agg(F.min("label").alias("alabel"))
-        offered = links.join(attr_label, "attr").groupBy("node").agg(F.min("alabel").alias("offer"))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"supplier groups did not settle in {max_rounds} rounds")
+    shared = by_pan.unionByName(by_name).distinct()
+    first = shared.groupBy("attr").agg(F.min("node").alias("first"))
+    groups = connected_components(shared.join(first, "attr").select("node", "first"), "node", "first")
+    labels = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("supplier_gstin"),
                                               F.col("label").alias("group_id"), "group_size")

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "ledger-recon",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streams remember every landing id, which must not have to fit in memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_recon import SCOPE
-from ledger_recon.functions import periods
 from ledger_recon.plans import purchases, sales
 from ledger_recon.plans.checks import quarantine_reasons
-from ledger_recon.plans.portal import LATE_DAYS
+from ledger_recon.plans.portal import DAY, LATE_DAYS, late_by
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.schemas import TABLES
 from ledger_recon.streaming.landing import (
@@ -142,7 +141,8 @@ def streaming_books_quarantine(spark, source: str, out_dir: str) -> None:
             raise q.exception()
 
 
-def _monitor_job(spark, sources: dict, out_dir: str, project, keys, partition_by, aggregate, max_files=None):
+def _monitor_job(spark, sources: dict, out_dir: str, project, keys, partition_by, aggregate, max_files=None,
+                 announce=lambda rows: None):
     """Land projected rows once per key, then re-aggregate the partitions they touch."""
     landed_path = os.path.join(out_dir, "landed")
     result_path = os.path.join(out_dir, "result")
@@ -150,6 +150,7 @@ def _monitor_job(spark, sources: dict, out_dir: str, project, keys, partition_by
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = project(batch).persist()
         touched = rows.select(*partition_by).distinct().checkpoint()
+        announce(rows)
         append_new_rows(spark, rows, landed_path, keys=keys, partition_by=partition_by)
         landed = read_or_empty(spark, landed_path, rows.schema).join(touched, list(partition_by), "left_semi")
         replace_scopes(aggregate(landed), touched, result_path, list(partition_by))
@@ -175,18 +176,20 @@ def hourly_portal_arrivals(spark, sources: dict, out_dir: str, max_files=None) -
 def late_arrival_alerts(spark, sources: dict, out_dir: str, max_files=None) -> None:
     """Per table and scope with rows landed over 60 days after the period ended: first time, rows, files.
 
-    The result holds one alert row per table and scope, keyed, so a restart
-    or a replayed batch updates that row instead of raising it again.
+    ``alerts`` gets a row when a table and scope first has a late row, and never
+    another one, also after a restart. ``result`` keeps the totals current.
     """
-    seconds = F.unix_timestamp("loaded_at") - F.unix_timestamp(periods.period_end("return_period"))
-
     def project(b):
-        return (b.filter(seconds > LATE_DAYS * 86400)
+        return (b.filter(late_by("loaded_at", "return_period") > LATE_DAYS * DAY)
                 .select("table_name", "line_id", *SCOPE, "src_file", "loaded_at"))
 
     def aggregate(df):
         return df.groupBy("table_name", *SCOPE).agg(
             F.min("loaded_at").alias("first_late_at"), F.count(F.lit(1)).alias("late_rows"),
             F.countDistinct("src_file").alias("late_files"))
+
+    def alert(rows):
+        first = rows.groupBy("table_name", *SCOPE).agg(F.min("loaded_at").alias("first_late_at"))
+        append_new_rows(spark, first, f"{out_dir}/alerts", keys=("table_name", *SCOPE), partition_by=("table_name",))
     _monitor_job(spark, sources, out_dir, project, ("table_name", "line_id"), ("table_name", *SCOPE),
-                 aggregate, max_files)
+                 aggregate, max_files, alert)
