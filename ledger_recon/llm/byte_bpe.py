@@ -54,6 +54,13 @@ def _at_boundaries(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, since ids take many times the memory of their text while they are Python integers."""
+    for b in batches:
+        for i in range(0, b.num_rows, rows):
+            yield b.slice(i, rows)
+
+
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of each text: ``id_col`` and ``ids`` (array<int>), one row per input row.
@@ -65,7 +72,7 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
 
     def run(batches):
         plain, space = encodings(rank_file, pattern)
-        for b in batches:
+        for b in _sliced(batches):
             ids = []
             for text in b["text"].to_pylist():
                 if text is None or len(text) <= 4096:
@@ -84,7 +91,7 @@ def decode(tokens: DataFrame, rank_file: str, ids_col: str = "ids", pattern: str
     """
     def run(batches):
         plain, _ = encodings(rank_file, pattern)
-        for b in batches:
+        for b in _sliced(batches):
             found = [plain.decode_bytes(ids or []) for ids in b[ids_col].to_pylist()]
             yield pa.record_batch([*b.columns, pa.array(found, pa.binary())], [*b.schema.names, "decoded"])
     tokens = tokens.drop("decoded")
