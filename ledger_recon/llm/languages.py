@@ -8,40 +8,52 @@ from it, counted in places by which the n-grams have moved.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from heapq import nsmallest
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = 300
-LONGEST_GRAM = 3
-_WORD = re.compile(r"[^\W\d_]+")
-_MOST_WORDS = 500_000
 UNKNOWN = "und"
+_WORD = re.compile(r"[^\W\d_]+")
+_SPACE = ord(" ")
+_BITS = 21
+_SLICE = 1 << 16
 
 
-def _grams(word: str) -> list[str]:
-    w = f" {word} "
-    return [w[i:i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(w) - n + 1) if w[i:i + n] != " "]
-
-
-def gram_counts(words: Counter) -> Counter:
-    """N-grams of counted words, which are framed by spaces."""
-    out: Counter = Counter()
-    for word, n in words.items():
-        for g in _grams(word):
-            out[g] += n
-    return out
-
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one to three characters in the words of ``text``, and how often each occurs.
 
-def ranked(counts: Counter, most: int) -> list[str]:
-    """The ``most`` frequent n-grams, equally frequent ones in alphabetical order."""
-    if len(counts) > most:
-        least = sorted(counts.values(), reverse=True)[most - 1]
-        counts = {g: n for g, n in counts.items() if n >= least}
-    return [g for g, _ in nsmallest(most, counts.items(), key=lambda x: (-x[1], x[0]))]
+    Words are lower-cased runs of letters, framed by spaces. An n-gram is given
+    as one number with 21 bits a character, so that numbers sort as texts do.
+    """
+    words = " ".join(_WORD.findall(text.lower()))
+    codes = np.frombuffer(f" {words}   ".encode("utf-32-le"), np.uint32)
+    found = []
+    for i in range(0, len(codes) - 2, _SLICE):
+        part = codes[i:i + _SLICE + 2].astype(np.int64)
+        first, second, third = part[:-2], part[1:-1], part[2:]
+        one = first << 2 * _BITS
+        two = one | second << _BITS
+        is_letter, goes_on = first != _SPACE, second != _SPACE
+        found.append(np.unique(np.concatenate([one[is_letter], two[is_letter | goes_on], (two | third)[goes_on]]),
+                               return_counts=True))
+    if len(found) == 1:
+        return found[0]
+    grams, at = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in found]), len(grams)).astype(np.int64)
+
+
+def gram_text(gram: int) -> str:
+    """An n-gram's characters."""
+    codes = (gram >> shift & (1 << _BITS) - 1 for shift in (2 * _BITS, _BITS, 0))
+    return "".join(chr(c) for c in codes if c)
+
+
+def gram_number(text: str) -> int:
+    """The number of an n-gram given by its characters."""
+    return sum(ord(c) << shift for c, shift in zip(text, (2 * _BITS, _BITS, 0)))
 
 
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most: int = PROFILE) -> DataFrame:
@@ -53,21 +65,14 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
 
     def run(batches):
-        words: dict[str, Counter] = {}
-
-        def counted():
-            grams = [(lang, g, n) for lang, w in words.items() for g, n in gram_counts(w).items()]
-            return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*grams), (pa.string(), pa.string(), pa.int64()))],
-                                   ["lang", "gram", "n"]) if grams else None
         for b in batches:
+            texts: dict[str, list[str]] = {}
             for lang, text in zip(b["lang"].to_pylist(), b["text"].to_pylist()):
-                words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
-            if sum(map(len, words.values())) > _MOST_WORDS:
-                if out := counted():
-                    yield out
-                words = {}
-        if out := counted():
-            yield out
+                texts.setdefault(lang, []).append(text)
+            for lang, own in texts.items():
+                grams, n = gram_counts(" ".join(own))
+                yield pa.record_batch([pa.array([lang] * len(grams), pa.string()),
+                                       pa.array(map(gram_text, grams.tolist()), pa.string()), n], ["lang", "gram", "n"])
     totals = rows.mapInArrow(run, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return totals.withColumn("rank", F.row_number().over(order) - 1).filter(F.col("rank") < most).select("lang", "rank", "gram")
@@ -84,30 +89,27 @@ def identify(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_id", text_
     text if there are no profiles. ``profiles`` holds ``most`` rows a language
     at the most and goes to every task.
     """
-    places: dict[str, dict[str, int]] = {}
+    places: dict[str, dict[int, int]] = {}
     for lang, rank, gram in sorted(tuple(r) for r in profiles.select("lang", "rank", "gram").collect()):
-        places.setdefault(lang, {})[gram] = rank
-    by_gram = {g: [p.get(g) for p in places.values()] for g in set().union(*places.values())}
+        places.setdefault(lang, {})[gram_number(gram)] = rank
     langs = list(places)
+    known = np.array(sorted(set().union(*places.values())), np.int64)
+    # One row per n-gram; a place far below all others stands for a missing one.
+    place = np.array([[p.get(g, -most) for p in places.values()] for g in known.tolist()]
+                     + [[-most] * len(langs)], np.int64)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def predict(text):
-        words = Counter(_WORD.findall(text.lower())) if text else None
-        if not words or not langs:
+        grams, n = gram_counts(text or "")
+        if not len(grams) or not langs:
             return UNKNOWN, 0.0
-        own = ranked(gram_counts(words), most)
-        moved = [0] * len(langs)
-        absent = 0
-        for rank, gram in enumerate(own):
-            found = by_gram.get(gram)
-            if found is None:
-                absent += most
-                continue
-            for i, place in enumerate(found):
-                moved[i] += most if place is None else abs(place - rank)
-        best, *others = sorted((m + absent, i) for i, m in enumerate(moved))
-        score = (others[0][0] - best[0]) / max(others[0][0], 1) if others else 1.0
-        return langs[best[1]], score
+        own = grams[np.argsort(-n, kind="stable")[:most]]
+        at = np.searchsorted(known, own)
+        at[np.take(known, at, mode="clip") != own] = len(known)
+        moved = np.minimum(np.abs(place[at] - np.arange(len(own))[:, None]), most).sum(0)
+        best, *others = np.argsort(moved, kind="stable")[:2].tolist()
+        score = (moved[others[0]] - moved[best]) / max(moved[others[0]], 1) if others else 1.0
+        return langs[best], float(score)
 
     def run(batches):
         for b in batches:
@@ -116,4 +118,3 @@ def identify(docs: DataFrame, profiles: DataFrame, id_col: str = "doc_id", text_
                                    pa.array([f[1] for f in found], pa.float64())], ["id", "lang_pred", "score"])
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
-
