@@ -52,6 +52,17 @@ def test_rules_that_reject_more_come_first(spark):
     assert quality_rules.ordered_rules(sample, rules) == ["often", "never"]
 
 
+@pytest.mark.parametrize("text", ["", "12 !?", "a", "A b, ab", "Ünï é 日本語 x\U00020000", "one two one " * 9000])
+def test_gram_counts_match_plain_counts(text):
+    want = Counter()
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        framed = f" {word} "
+        want.update(framed[i:i + n] for n in (1, 2, 3) for i in range(len(framed) - n + 1) if framed[i:i + n] != " ")
+    grams, n = languages.gram_counts(text)
+    assert dict(zip(map(languages.gram_text, grams.tolist()), n.tolist())) == want
+    assert [languages.gram_number(languages.gram_text(g)) for g in grams.tolist()] == grams.tolist()
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     found = jobs.document_languages(spark, str(data_dir / "sf0.01")).filter("held_out").join(docs, "doc_id")
