@@ -20,8 +20,8 @@ from ledger_recon.plans.portal import DAY, LATE_DAYS, late_by
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.schemas import TABLES
 from ledger_recon.streaming.landing import (
-    append_new_rows, read_current, read_or_empty, replace_scopes, run_batches, split_tables, stream_table,
-    union_streams,
+    append_new_rows, read_current, read_or_empty, replace_scopes, run_batches, same_partitions, split_tables,
+    stream_table, union_streams,
 )
 
 SALES_TABLES = ("sales_books", "sales_portal")
@@ -29,7 +29,7 @@ PURCHASE_TABLES = ("purchase_books", "portal_invoices", "portal_notes")
 
 
 def _landed(spark, out_dir, names, touched):
-    return {n: read_or_empty(spark, os.path.join(out_dir, "landed", n), TABLES[n])
+    return {n: same_partitions(read_or_empty(spark, os.path.join(out_dir, "landed", n), TABLES[n]), touched, "return_period")
             .join(touched, list(SCOPE), "left_semi") for n in names}
 
 
@@ -102,7 +102,8 @@ def portal_snapshot_upsert(spark, sources: dict, out_dir: str, max_files=None) -
             rows = d if rows is None else rows.unionByName(d)
         touched = rows.select(*SCOPE).distinct().checkpoint()
         like = rows.limit(0)
-        old = read_current(spark, path, like.schema, like.columns).join(touched, list(SCOPE), "left_semi")
+        old = (same_partitions(read_current(spark, path, like.schema, like.columns), touched, "return_period")
+               .join(touched, list(SCOPE), "left_semi"))
         merged = (rows.unionByName(old).groupBy(*DOCUMENT_KEY).agg(
             F.max_by(F.struct(*cols), F.struct("loaded_at", "src_file", "row_no")).alias("best"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("line_ids")))).alias("line_ids"))
@@ -152,7 +153,8 @@ def _monitor_job(spark, sources: dict, out_dir: str, project, keys, partition_by
         touched = rows.select(*partition_by).distinct().checkpoint()
         announce(rows)
         append_new_rows(spark, rows, landed_path, keys=keys, partition_by=partition_by)
-        landed = read_or_empty(spark, landed_path, rows.schema).join(touched, list(partition_by), "left_semi")
+        landed = (same_partitions(read_or_empty(spark, landed_path, rows.schema), touched, partition_by[-1])
+                  .join(touched, list(partition_by), "left_semi"))
         replace_scopes(aggregate(landed), touched, result_path, list(partition_by))
         rows.unpersist()
     run_batches(union_streams(spark, sources, max_files), handle, os.path.join(out_dir, "_checkpoint"))

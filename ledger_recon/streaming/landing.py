@@ -88,10 +88,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The partitions of ``table`` whose ``column`` has a value that ``rows`` holds too.
+
+    The values become a partition filter of the scan. ``column`` must be one
+    with few values, such as the period, the day or the table's name.
+    """
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    return table.filter(F.col(column).isin(values))
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys=("line_id",),
                     partition_by=("filer_gstin", "return_period")) -> None:
-    """Append rows whose key is not yet in the table at ``path``; copies within the batch once."""
-    existing = read_or_empty(spark, path, rows.schema).select(*keys)
+    """Append rows whose key is not yet in the table at ``path``; copies within the batch once.
+
+    Copies agree in all columns, so keys are looked up only under the values
+    that the batch has in the last partition column.
+    """
+    existing = same_partitions(read_or_empty(spark, path, rows.schema), rows, partition_by[-1]).select(*keys)
     new = rows.dropDuplicates(list(keys)).join(existing, list(keys), "left_anti").checkpoint()
     new.write.mode("append").partitionBy(*partition_by).parquet(path)
 
