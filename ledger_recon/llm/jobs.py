@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_recon.llm import (
-    byte_bpe, languages, packing, paragraphs, quality_model, quality_rules, repeated_spans, simhash, token_files, vector_search,
+    byte_bpe, languages, packing, paragraphs, passages, quality_model, quality_rules, repeated_spans, simhash, token_files,
+    vector_search,
 )
 from ledger_recon.session import new_run_dir
 
@@ -37,8 +38,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the paragraphs that documents share, exactly or at a shingle similarity of 0.8 or more."""
-    return paragraphs.repeated_paragraphs(table(spark, tables_dir, "documents"))
+    """List the paragraphs that documents share, exactly or at a shingle similarity of 0.8 or more, and shared passages.
+
+    Rows of passages, which may begin and end within lines, have ``first_word``
+    and ``end_word`` in place of ``paragraph``.
+    """
+    docs = table(spark, tables_dir, "documents")
+    return paragraphs.repeated_paragraphs(docs).unionByName(passages.repeated_passages(docs), allowMissingColumns=True)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

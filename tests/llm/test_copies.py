@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledger_recon.llm import paragraphs, repeated_spans, simhash
+from ledger_recon.llm import jobs, paragraphs, passages, repeated_spans, simhash
 from ledger_recon.llm.suffix_runs import decoded, front_coded, merged
 
 
@@ -96,6 +96,41 @@ def test_repeated_paragraphs_match_all_pairs(spark):
     assert {(r.doc_id, r.paragraph): (r.group_id, r.places, r.removed) for r in got} == expected
 
 
+def test_repeated_passages_match_all_windows(spark):
+    rnd = random.Random(5)
+    shared = [invented(rnd, n).split() for n in (20, 24, 55, 90)]
+    texts = [None, "", invented(rnd, 19), "again " * 30, invented(rnd, 20)]
+    for _ in range(40):
+        words = rnd.choice(shared)
+        words = words[rnd.choice([0, 0, 3]):]
+        texts.append(f"{invented(rnd, rnd.randint(0, 70))} {' '.join(words)} {invented(rnd, rnd.randint(0, 70))}")
+    texts += [texts[4], texts[9], texts[9].encode().upper().decode(), texts[12] + "\n" + texts[12]]
+    found = defaultdict(list)
+    for i, t in enumerate(texts):
+        words = (t or "").encode().lower().split()
+        for p in range(len(words) - 19):
+            found[tuple(words[p:p + 20])].append((i, p))
+    expected = defaultdict(set)
+    for places in found.values():
+        for i, p in places if len(places) > 1 else ():
+            expected[i, (i, p) != min(places)].update(range(p, p + 20))
+    got = defaultdict(set)
+    for r in passages.repeated_passages(table(spark, texts)).collect():
+        got[r.doc_id, r.removed].update(range(r.first_word, r.end_word))
+        assert r.places > 1 and r.group_id <= r.doc_id
+    assert got == expected
+
+
+def test_passage_within_longer_lines_is_listed(spark, tmp_path):
+    rnd = random.Random(6)
+    passage = invented(rnd, 55)
+    texts = [f"{invented(rnd, 21)} {passage} {invented(rnd, 21)}", f"{invented(rnd, 60)} {passage}", invented(rnd, 90)]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.first_word, r.end_word, r.group_id, r.places, r.removed)
+           for r in jobs.repeated_paragraphs(spark, str(tmp_path)).collect()}
+    assert got == {(0, 21, 76, 0, 2, False), (1, 60, 115, 0, 2, True)}
+
+
 def without_repeats(texts, length):
     places = defaultdict(list)
     data = [(t or "").encode() for t in texts]
@@ -140,4 +175,5 @@ def test_empty_tables(spark):
     empty = table(spark, ["x"]).limit(0)
     assert simhash.near_duplicates(empty).count() == 0
     assert paragraphs.repeated_paragraphs(empty).count() == 0
+    assert passages.repeated_passages(empty).count() == 0
     assert repeated_spans.without_repeats(empty).count() == 0
