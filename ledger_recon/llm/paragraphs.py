@@ -92,8 +92,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     found = saved(rows.mapInArrow(_split, f"id {kind}, paragraph int, key binary, words binary, bands array<bigint>"),
-                  "paragraphs")
-    met = saved(tiled(found.select("key", F.explode("bands").alias("band")).distinct(), "band", "key"), "colliding")
+                  "paragraphs", "zstd")
+    met = saved(tiled(found.select("key", "bands").dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")),
+                      "band", "key"), "colliding")
     words = found.join(met.select("key").distinct(), "key", "left_semi").select("key", "words").dropDuplicates(["key"])
     links = (met.join(words, "key").repartition("band", "tile").sortWithinPartitions("band", "tile", "key")
              .select("band", "tile", "key", "words").mapInArrow(lambda b: _verify(b, similarity), "a binary, b binary"))

@@ -112,8 +112,8 @@ def _joined(batches):
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``FEWEST_WORDS`` words or more that occur again, in the same document or another.
 
-    Words are separated by white space, line breaks included; case does not
-    count. Every word of a run of ``FEWEST_WORDS`` words that also stands
+    Words are separated by white space, line breaks included; the case of
+    A-Z does not count. Every word of a run of ``FEWEST_WORDS`` words that also stands
     elsewhere lies in a passage. Returns one row for each passage: ``id_col``,
     ``first_word`` and ``end_word`` (word numbers from 0, the end not included),
     ``group_id`` (smallest id of a document that holds it), ``places`` (how
@@ -131,7 +131,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.min("id").alias("id"),
                                           F.count(F.lit(1)).alias("copies"))
     seen = saved(texts.join(met, "text_key").select("text_key", "id", "copies", "text", "anchors").mapInArrow(
-        _window_rows, f"text_key bigint, id {kind}, copies bigint, place int, window bigint, again boolean"), "windows")
+        _window_rows, f"text_key bigint, id {kind}, copies bigint, place int, window bigint, again boolean"),
+                 "windows", "zstd")
     counts = seen.groupBy("window").agg(F.sum("copies").alias("places"), F.min("id").alias("group_id")).filter("places > 1")
     passages = (seen.join(counts, "window")
                 .select("text_key", "id", "place", "group_id", "places",

@@ -131,6 +131,16 @@ def test_passage_within_longer_lines_is_listed(spark, tmp_path):
     assert got == {(0, 21, 76, 0, 2, False), (1, 60, 115, 0, 2, True)}
 
 
+def test_passage_in_short_lines_is_listed(spark, tmp_path):
+    rnd = random.Random(7)
+    words = invented(rnd, 160).split()
+    wrapped = ["\n".join(" ".join(words[i:i + n]) for i in range(0, 160, n)) for n in (15, 16)]
+    texts = [invented(rnd, 12) + "\n" + wrapped[0], wrapped[1] + "\n" + invented(rnd, 12)]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.first_word, r.end_word, r.removed) for r in jobs.repeated_paragraphs(spark, str(tmp_path)).collect()}
+    assert got == {(0, 12, 172, False), (1, 0, 160, True)}
+
+
 def without_repeats(texts, length):
     places = defaultdict(list)
     data = [(t or "").encode() for t in texts]
