@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE = 1024
@@ -15,17 +15,16 @@ TILE = 1024
 def tiled(rows: DataFrame, bucket: str, item: str, size: int = TILE) -> DataFrame:
     """Deal buckets of two rows or more out as tiles, each held by one task at a time.
 
-    A bucket of up to ``size`` rows is one tile. A larger one is cut into blocks
-    of ``size`` rows, and each pair of blocks makes a tile, so any two rows of a
-    bucket meet in some tile and no task holds more than two blocks at once.
-    Rows come sorted by ``bucket`` and ``tile``.
+    A bucket of up to ``size`` rows is one tile. A larger one is dealt by hash of
+    ``item`` into blocks of about ``size`` rows, and each pair of blocks makes a
+    tile, so any two rows of a bucket meet in some tile and no task holds more
+    than two blocks at once. Rows come sorted by ``bucket`` and ``tile``.
     """
-    members = Window.partitionBy(bucket)
-    block = F.floor((F.col("_rank") - 1) / size)
+    counts = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_members")).filter("_members > 1")
     blocks = F.ceil(F.col("_members") / size)
+    block = F.pmod(F.xxhash64(item), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return (rows.withColumn("_members", F.count(F.lit(1)).over(members)).filter("_members > 1")
-            .withColumn("_rank", F.row_number().over(members.orderBy(item)))
+    return (rows.join(counts, bucket)
             .select(*rows.columns, block.alias("_block"), blocks.alias("_blocks"), other.alias("_other"))
             .withColumn("tile", F.least("_block", "_other") * F.col("_blocks") + F.greatest("_block", "_other"))
             .drop("_block", "_blocks", "_other")

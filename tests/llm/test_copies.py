@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledger_recon.llm import jobs, paragraphs, passages, repeated_spans, simhash
+from ledger_recon.llm import buckets, jobs, paragraphs, passages, repeated_spans, simhash
 from ledger_recon.llm.suffix_runs import decoded, front_coded, merged
 
 
@@ -74,6 +74,18 @@ def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
     assert len({groups.find(v) for v in values}) == 2
 
 
+def test_tiles_need_no_task_for_a_whole_bucket(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS bucket", "id AS item")
+    dealt = buckets.tiled(rows, "bucket", "item", size=100)
+    assert "Window" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+    tiles = defaultdict(set)
+    for r in dealt.collect():
+        tiles[r.bucket, r.tile].add(r.item)
+    assert max(map(len, tiles.values())) < 400
+    met = {(a, b) for t in tiles.values() for a in t for b in t}
+    assert len(met) == 2 * 1500 ** 2
+
+
 def test_repeated_paragraphs_match_all_pairs(spark):
     rnd = random.Random(2)
     lines = [invented(rnd, 60) for _ in range(6)]
