@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_recon.llm import (
-    byte_bpe, languages, packing, paragraphs, passages, quality_model, quality_rules, repeated_spans, simhash, token_files,
-    vector_search,
+    byte_bpe, exact_copies, languages, packing, paragraphs, passages, quality_model, quality_rules, repeated_spans, simhash,
+    token_files, vector_search,
 )
 from ledger_recon.session import new_run_dir
 
@@ -107,3 +107,9 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (quality_model.with_features(docs).withColumn("score", model.score())
             .select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
+
+def exact_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose texts are equal but for the case of A-Z; the one with the largest id stays."""
+    return exact_copies.exact_copies(table(spark, tables_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
