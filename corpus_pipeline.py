@@ -13,6 +13,8 @@ from ledger_recon.llm import jobs, packing, quality_model, quality_rules, repeat
 from ledger_recon.session import saved
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Repeated strings of this length or more are cut: passages of 50 words have 250 bytes and more.
+PASSAGE_BYTES = 240
 
 
 def _kept(docs: DataFrame, condition) -> DataFrame:
@@ -44,8 +46,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur again; documents stay, with what is left of their text."""
-    cut = repeated_spans.without_repeats(docs.select(F.struct("*").alias("row"), "text"), "row", "text", length=400)
+    """Cut passages that occur again, in the same document or another; documents stay, with what is left of their text."""
+    cut = repeated_spans.without_repeats(docs.select(F.struct("*").alias("row"), "text"), "row", "text", length=PASSAGE_BYTES)
     # A cut can fall within a character; what is left of the character goes too.
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
     changed = F.size("removed") > 0
