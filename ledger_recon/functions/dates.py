@@ -50,6 +50,11 @@ def parse_date(c, forms=SALES_FORMS) -> Column:
     return F.coalesce(*[_one_form(text, f) for f in forms])
 
 
+def day_text(c) -> Column:
+    """The text of a date cell without its time of day; other texts stay as they are."""
+    return F.regexp_replace(c, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z", "$1")
+
+
 def unreadable(c, forms) -> Column:
     """Text is present but no accepted form reads it."""
     text = F.col(c) if isinstance(c, str) else c

@@ -41,6 +41,14 @@ class PurchaseLines:
         self.portal_amounts = distinct_lines(self.portal_all.select("part", "line_id", *PARTY, *AMOUNTS),
                                              ("part", "line_id"))
 
+    @classmethod
+    def typed(cls, books: DataFrame, portal: DataFrame) -> PurchaseLines:
+        """From lines that are typed already and hold no re-delivered copies."""
+        lines = cls.__new__(cls)
+        lines.books = books.filter(F.col("party_id").isNotNull())
+        lines.portal = lines.portal_all = lines.portal_amounts = portal.filter(F.col("party_id").isNotNull())
+        return lines
+
 
 def _side_totals(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.groupBy(*PARTY).agg(
