@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledger_recon.functions.money import rate as money_rate
-from ledger_recon.plans import batch, checks, followup, history, portal, purchases, reports, sales, suggestions
+from ledger_recon.plans import (
+    batch, checks, followup, history, match_model, portal, purchases, reports, sales, suggestions,
+)
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.schemas import TABLES
 from ledger_recon.session import new_run_dir, saved
 from ledger_recon.streaming import incremental, landing
 from ledger_recon.sources import sheets
-from ledger_recon.sources.tables import Ledgers, table_path
+from ledger_recon.sources.tables import Ledgers, read_table, table_path
 
 
 def _purchase_lines(spark: SparkSession, tables_dir: str) -> PurchaseLines:
@@ -321,6 +323,11 @@ def one_to_one_line_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.one_to_one_line_pairing(_purchase_lines(spark, tables_dir))
 
 
+def match_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register entries and portal invoices that are probably the same, learned from reviewers' decisions."""
+    return match_model.match_suggestions(_purchase_lines(spark, tables_dir), read_table(spark, tables_dir, "match_reviews"))
+
+
 def exception_audit_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     return suggestions.exception_audit_sample(purchase_reconciliation(spark, tables_dir), seed)
 

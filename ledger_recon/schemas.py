@@ -61,6 +61,15 @@ SHEET_ROWS = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType(), True), False),
 ])
 
+MATCH_REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType(), False),
+    T.StructField("books_line_id", T.LongType(), False),
+    T.StructField("invoice_line_id", T.LongType(), False),
+    T.StructField("accepted", T.BooleanType(), True),
+    T.StructField("reviewer", T.StringType(), True),
+    T.StructField("reviewed_at", T.TimestampType(), False),
+])
+
 TABLES = {
     "sales_books": SALES,
     "sales_portal": SALES,
@@ -68,4 +77,5 @@ TABLES = {
     "portal_invoices": PORTAL_INVOICES,
     "portal_notes": PORTAL_NOTES,
     "sheet_rows": SHEET_ROWS,
+    "match_reviews": MATCH_REVIEWS,
 }
