@@ -21,8 +21,10 @@ from ledger_recon.llm.suffix_runs import decoded, front_coded, merged
 from ledger_recon.session import saved
 
 GRAM = 64
-#: Anchors with more occurrences are resolved by counting their strings instead of in one merge.
+#: Anchors with more occurrences are resolved by comparing hashes of their strings instead of in one merge.
 MOST_IN_GROUP = 4096
+#: Strings that are compared by hash at once.
+BLOCK_STRINGS = 1 << 20
 #: Anchor occurrences that one merge takes in.
 MERGE_ROWS = 50_000
 _SLICE = 1 << 20
@@ -85,8 +87,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = 400,
     have no row. A text that several rows hold is repeated in itself.
 
     Anchors with more than ``most_in_group`` occurrences would make a merge
-    too large; the strings around them are counted by hash in a shuffle, with
-    the same result.
+    too large; the strings around them are compared by hash, with the same
+    result. A task first settles what recurs among its own texts, so a very
+    frequent string is sent on once for each task, not once for each place.
     """
     texts = docs.select(F.md5(text_col).alias("text_key"), F.col(text_col).alias("text")).filter(
         F.octet_length("text") >= length)
@@ -96,18 +99,18 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = 400,
               .withColumn("frequent", F.col("n") > most_in_group))
     again = saved(found.join(counts, "gram").groupBy("text_key", "frequent").agg(
         F.collect_set(F.struct("gram", "place", "first", "last")).alias("anchors"),
-        F.count(F.lit(1)).alias("n")), "repeated-anchors")
-    total = dict(again.groupBy("frequent").agg(F.sum("n")).collect())
-    parts = max(1, -(-total.get(False, 0) // MERGE_ROWS))
-    runs = (texts.join(again.filter("not frequent").drop("n"), "text_key")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("last") - F.col("first") + 1).alias("strings")), "repeated-anchors")
+    total = {r["frequent"]: r for r in again.groupBy("frequent").agg(F.sum("n").alias("n"), F.sum("strings").alias("strings")).collect()}
+    parts = max(1, -(-total[False]["n"] // MERGE_ROWS)) if False in total else 1
+    runs = (texts.join(again.filter("not frequent").select("text_key", "anchors"), "text_key")
             .mapInArrow(lambda b: _sorted_runs(b, length, parts), RUN_SCHEMA))
-    spans = runs.groupBy("part").applyInArrow(lambda t: _merge(t, length), "text_key string, first bigint, end bigint")
-    if total.get(True):
-        strings = saved(texts.join(again.filter("frequent").drop("n"), "text_key").mapInArrow(
-            lambda b: _string_rows(b, length), "text_key string, gram bigint, string bigint, first bigint"), "strings")
-        twice = strings.groupBy("gram", "string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        spans = spans.unionByName(strings.join(twice, ["gram", "string"])
-                                  .select("text_key", "first", (F.col("first") + length).alias("end")))
+    spans = runs.groupBy("part").applyInArrow(lambda t: _merge(t, length), SPAN)
+    if True in total:
+        blocks = -(-total[True]["strings"] // BLOCK_STRINGS)
+        frequent = texts.join(again.filter("frequent").select("text_key", "anchors"), "text_key")
+        dealt = saved(frequent.mapInArrow(lambda b: _dealt_strings(b, length, blocks), f"{SPAN}, block int, strings binary"), "strings")
+        met = dealt.filter("block is not null").groupBy("block").applyInArrow(lambda t: _met_strings(t, length), SPAN)
+        spans = spans.unionByName(dealt.filter("block is null").select("text_key", "first", "end")).unionByName(met)
     return spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
@@ -129,6 +132,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumnRenamed("id", id_col))
 
 
+SPAN = "text_key string, first bigint, end bigint"
 RUN_SCHEMA = "part int, shared binary, lengths binary, rests binary, keys binary, places binary"
 _RUN_BYTES = 32 << 20
 _HASH_BYTES = 1 << 20
@@ -255,18 +259,70 @@ def _shared_strings(groups, length, out):
                 out[2].append(place - n + z + length)
 
 
-def _string_rows(batches, length):
-    """Hashes of all strings around frequent anchors."""
+#: A string with the MD5 of its text and its place there; a place of -1 means that its texts know of the repeat already.
+_STRING = np.dtype([("hash", "<u8"), ("gram", "<u8"), ("key", "S16"), ("place", "<i8")])
+
+
+def _spans(keys: np.ndarray, places: np.ndarray, length: int) -> list[pa.Array]:
+    """Strings of ``length`` bytes, sorted by text and place, joined where they follow each other."""
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1] + 1)] if len(keys) else np.zeros(0, bool)
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(keys)][:len(first)] - 1
+    # NumPy drops zero bytes at the end of a key.
+    return [pa.array([k.ljust(16, b"\0").hex() for k in keys[first].tolist()], pa.string()), pa.array(places[first]),
+            pa.array(places[last] + length)]
+
+
+def _recurring(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings sorted by hash; says which are not alone, and which are the first of their kind."""
+    strings = strings[np.lexsort((strings["gram"], strings["hash"]))]
+    same = (strings["hash"][1:] == strings["hash"][:-1]) & (strings["gram"][1:] == strings["gram"][:-1])
+    return strings, np.r_[same, False] | np.r_[False, same], ~np.r_[False, same]
+
+
+def _places(strings: np.ndarray, length: int) -> list[pa.Array]:
+    found = strings[np.lexsort((strings["place"], strings["key"]))]
+    return _spans(found["key"], found["place"], length)
+
+
+def _dealt_strings(batches, length, blocks):
+    """Spans of strings that recur among a task's own texts, and one of each string for comparison with other tasks."""
+    waiting, size = [], 0
     for key, data, (gram, _, first, last) in _around_anchors(batches):
         data = np.frombuffer(data, np.uint8)
-        for i in range(0, len(gram), 256):
-            parts = [(g, a + np.arange(z - a + 1), string_hashes(data[a:z + length], length))
-                     for g, a, z in zip(gram[i:i + 256], first[i:i + 256], last[i:i + 256])]
-            starts = np.concatenate([x[1] for x in parts])
-            yield pa.record_batch([pa.array([key] * len(starts), pa.string()),
-                                   np.repeat(gram[i:i + 256], [len(x[1]) for x in parts]),
-                                   np.concatenate([x[2] for x in parts]).view(np.int64), starts],
-                                  ["text_key", "gram", "string", "first"])
+        for g, a, z in zip(gram.view(np.uint64), first, last):
+            own = np.empty(z - a + 1, _STRING)
+            own["hash"], own["gram"] = string_hashes(data[a:z + length], length), g
+            own["key"], own["place"] = bytes.fromhex(key), np.arange(a, z + 1)
+            waiting.append(own)
+            size += len(own)
+            if size >= BLOCK_STRINGS:
+                yield _deal(np.concatenate(waiting), length, blocks)
+                waiting, size = [], 0
+    if waiting:
+        yield _deal(np.concatenate(waiting), length, blocks)
+
+
+def _deal(strings, length, blocks):
+    strings, known, first = _recurring(strings)
+    spans = _places(strings[known], length)
+    strings["place"][known] = -1
+    strings = strings[first]
+    # Blocks are ranges of hashes, so that each is a slice of the sorted strings.
+    block = ((strings["hash"] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+    edges = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
+    none = len(edges) - 1
+    columns = [pa.concat_arrays([s, pa.nulls(none, s.type)]) for s in spans]
+    return pa.record_batch([
+        *columns, pa.concat_arrays([pa.nulls(len(spans[0]), pa.int32()), pa.array(block[edges[:-1]])]),
+        pa.array([None] * len(spans[0]) + [strings[a:z].tobytes() for a, z in zip(edges[:-1], edges[1:])], pa.binary())],
+        ["text_key", "first", "end", "block", "strings"])
+
+
+def _met_strings(table, length):
+    """Spans of a block's strings that several tasks have sent."""
+    strings, known, _ = _recurring(np.concatenate([np.frombuffer(x, _STRING) for x in table["strings"].to_pylist()]))
+    return pa.table(_places(strings[known & (strings["place"] >= 0)], length), ["text_key", "first", "end"])
 
 
 def _cut(batches):
