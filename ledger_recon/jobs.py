@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from ledger_recon.functions.money import rate as money_rate
 from ledger_recon.plans import (
-    batch, checks, followup, history, match_model, portal, purchases, reports, sales, suggestions,
+    batch, checks, followup, history, match_model, portal, purchases, reports, risk_model, sales, suggestions,
 )
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.schemas import TABLES
 from ledger_recon.session import new_run_dir, saved
-from ledger_recon.streaming import incremental, landing
+from ledger_recon.streaming import incremental, landing, returns
 from ledger_recon.sources import sheets
 from ledger_recon.sources.tables import Ledgers, read_table, table_path
 
@@ -103,6 +103,13 @@ def purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.purchase_reconciliation_from(lines, summary)
 
 
+def purchase_tolerance_reconciliation(spark: SparkSession, tables_dir: str, tolerance: float = purchases.TOLERANCE) -> DataFrame:
+    """Purchase exceptions by true difference in amount instead of amount buckets."""
+    lines = _purchase_lines(spark, tables_dir)
+    summary = saved(purchases.supplier_summary(lines), "supplier-summary")
+    return purchases.purchase_tolerance_reconciliation(lines, summary, tolerance)
+
+
 def purchase_exceptions_before_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.purchase_exceptions_before_dedup(_purchase_lines(spark, tables_dir))
 
@@ -229,6 +236,11 @@ def top_mismatched_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.top_mismatched_suppliers(supplier_mismatch_history(spark, tables_dir))
 
 
+def supplier_mismatch_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each supplier is to be flagged when it next appears, learned from all periods so far."""
+    return risk_model.supplier_risks(saved(supplier_summary(spark, tables_dir), "supplier-summary"))
+
+
 def recurring_flagged_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.recurring_flagged_suppliers(supplier_summary(spark, tables_dir))
 
@@ -344,6 +356,10 @@ def purchase_exception_changes(spark: SparkSession, tables_dir: str,
     return followup.purchase_exception_changes(Ledgers(spark, tables_dir), since)
 
 
+def purchase_exception_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.purchase_exception_lifetimes(Ledgers(spark, tables_dir))
+
+
 def supplier_gstin_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followup.supplier_gstin_repair(_purchase_lines(spark, tables_dir))
 
@@ -446,3 +462,10 @@ def late_arrival_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
                            T.StructField("first_late_at", T.TimestampType()),
                            T.StructField("late_rows", T.LongType()), T.StructField("late_files", T.LongType())])
     return landing.read_current(spark, os.path.join(run, "result"), schema, schema.fieldNames())
+
+
+def missing_return_alerts(spark: SparkSession, tables_dir: str, days: int = returns.DAYS) -> DataFrame:
+    run = new_run_dir(spark, "missing_return_alerts")
+    names = [n for ledger in returns.LEDGERS.values() for n in ledger]
+    returns.missing_return_alerts(spark, _stream_sources(tables_dir, names), run, days)
+    return returns.alerts(spark, run)

@@ -9,6 +9,8 @@ other side; invoice number and date play no part in that match.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from ledger_recon.operators.lines import (
     AMOUNTS, PURCHASE_KEY, books_purchase_lines, distinct_lines, name_order,
     portal_purchase_lines,
 )
-from ledger_recon.operators.matching import unmatched
+from ledger_recon.operators.matching import key_condition, unmatched
 
 TOLERANCE = 10
 BUCKET_DIGITS = -1
@@ -148,6 +150,30 @@ def purchase_reconciliation_from(lines: PurchaseLines, summary: DataFrame, digit
     return collapse(unmatched_lines(b, p)).select(*EXCEPTION_COLUMNS)
 
 
+def without_near_amount(lines: DataFrame, others: DataFrame, tolerance) -> DataFrame:
+    """Lines whose ``taxable`` differs by more than ``tolerance`` from that of every line of the same party in ``others``.
+
+    Amounts fall into cells as wide as the tolerance, so a near amount lies in
+    the same cell or a neighbouring one, and of a cell only the smallest and
+    largest amount matter. Only a null amount is near a null amount.
+    """
+    width = F.lit(max(Decimal(str(tolerance)), Decimal("0.01"))).cast(MONEY)
+    cell = F.floor(F.col("taxable") / width).cast("bigint")
+    reach = (others.groupBy(*PARTY, cell.alias("cell")).agg(F.min("taxable").alias("low"), F.max("taxable").alias("high"))
+             .withColumn("cell", F.explode(F.when(F.col("cell").isNull(), F.array(F.lit(None).cast("bigint")))
+                                           .otherwise(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))))
+    lines = lines.withColumn("cell", cell)
+    near = lines.taxable.isNull() | lines.taxable.between(reach.low - F.lit(tolerance), reach.high + F.lit(tolerance))
+    return lines.join(reach, key_condition(lines, reach, PARTY, ("cell",)) & near, "left_anti").drop("cell")
+
+
+def purchase_tolerance_reconciliation(lines: PurchaseLines, summary: DataFrame, tolerance=TOLERANCE) -> DataFrame:
+    """Lines of flagged suppliers without a counterpart within ``tolerance`` rupees, equal rows collapsed."""
+    b, p = flagged_lines(lines, summary)
+    return collapse(without_near_amount(b, p, tolerance).withColumn("side", F.lit(SIDES[0])).unionByName(
+        without_near_amount(p, b, tolerance).withColumn("side", F.lit(SIDES[1])))).select(*EXCEPTION_COLUMNS)
+
+
 def purchase_exceptions_before_dedup(lines: PurchaseLines) -> DataFrame:
     """Unmatched lines, one row per landed line, before equal rows are collapsed."""
     b, p = flagged_lines(lines, supplier_summary(lines))
