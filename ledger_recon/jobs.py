@@ -360,6 +360,14 @@ def purchase_exception_lifetimes(spark: SparkSession, tables_dir: str) -> DataFr
     return followup.purchase_exception_lifetimes(Ledgers(spark, tables_dir))
 
 
+def purchase_exception_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.purchase_exception_causes(_purchase_lines(spark, tables_dir))
+
+
+def deferred_credit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return followup.deferred_credit_ledger(_purchase_lines(spark, tables_dir))
+
+
 def supplier_gstin_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followup.supplier_gstin_repair(_purchase_lines(spark, tables_dir))
 
