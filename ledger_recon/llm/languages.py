@@ -7,16 +7,15 @@ from it, counted in places by which the n-grams have moved.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = 300
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _SPACE = ord(" ")
 _BITS = 21
 _SLICE = 1 << 16

@@ -44,7 +44,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     Repeated rows count as separate candidates, but none with the query's id.
     """
     rows = saved(scaled(vectors, id_col, vector_col, scale).withColumn("is_query", is_query), "vectors")
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    size = rows.agg(F.max(F.size("vector"))).first()[0] or 1
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vector").collect()
     centres = _matrix([r.vector for r in chosen], size)
     keyed = rows.mapInArrow(lambda b: _keyed(b, centres, size),

@@ -125,3 +125,13 @@ def test_top_k_matches_brute_force(spark, spread):
 def test_top_k_of_an_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vector_search.top_k(df, F.col("id") % 20 == 0).count() == 0
+
+
+def test_top_k_of_empty_vectors(spark):
+    df = spark.createDataFrame([(20, []), (3, []), (1, [])], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in vector_search.top_k(df, F.col("id") % 20 == 0).collect()} == {(20, 1, 1, 0), (20, 2, 3, 0)}
+
+
+@pytest.mark.parametrize("text, found", [("½ ² Ⅷ 12 _ ٣", False), ("½x", True), ("五", True), ("é", True), (None, False)])
+def test_only_letters_count_as_letters(text, found):
+    assert bool(len(languages.gram_counts(text or "")[0])) == found
