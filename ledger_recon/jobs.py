@@ -38,8 +38,17 @@ def _sales(spark: SparkSession, tables_dir: str):
 
 # Sales
 
-def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sales_reconciliation(*_sales(spark, tables_dir))
+def _partitioned(spark: SparkSession, df: DataFrame, out_dir: str | None) -> DataFrame:
+    """``df``, after writing it to ``out_dir`` by period and filer if one is given."""
+    if out_dir is None:
+        return df
+    batch.write_partitioned(df, out_dir)
+    return batch.read_partitioned(spark, out_dir, df)
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales exceptions, also written as the table ``out_dir`` if given."""
+    return _partitioned(spark, sales.sales_reconciliation(*_sales(spark, tables_dir)), out_dir)
 
 
 def sales_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +81,9 @@ def customer_exception_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Purchases
 
-def supplier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchases.supplier_summary(_purchase_lines(spark, tables_dir))
+def supplier_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Supplier totals and verdicts, also written as the table ``out_dir`` if given."""
+    return _partitioned(spark, purchases.supplier_summary(_purchase_lines(spark, tables_dir)), out_dir)
 
 
 def supplier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +106,12 @@ def bucket_matched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.bucket_matched_lines(_purchase_lines(spark, tables_dir))
 
 
-def purchase_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchase_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchase exceptions, also written as the table ``out_dir`` if given."""
     lines = _purchase_lines(spark, tables_dir)
     # The summary is needed on both sides of the match; written once, it is not worked out again.
     summary = saved(purchases.supplier_summary(lines), "supplier-summary")
-    return purchases.purchase_reconciliation_from(lines, summary)
+    return _partitioned(spark, purchases.purchase_reconciliation_from(lines, summary), out_dir)
 
 
 def purchase_tolerance_reconciliation(spark: SparkSession, tables_dir: str, tolerance: float = purchases.TOLERANCE) -> DataFrame:
@@ -433,7 +444,9 @@ def incremental_purchase_reconciliation(spark: SparkSession, tables_dir: str) ->
     run = new_run_dir(spark, "incremental_purchase_reconciliation")
     incremental.incremental_purchase_reconciliation(
         spark, _stream_sources(tables_dir, incremental.PURCHASE_TABLES), run)
-    return incremental.current(spark, run, "purchase_exceptions", purchase_reconciliation(spark, tables_dir))
+    # Only the columns of this plan are used; it never runs.
+    like = purchases.purchase_reconciliation(_purchase_lines(spark, tables_dir))
+    return incremental.current(spark, run, "purchase_exceptions", like)
 
 
 def portal_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
