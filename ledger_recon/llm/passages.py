@@ -74,8 +74,8 @@ def _anchor_rows(batches):
                 anchors = np.r_[anchors, np.unique(own[np.isin(hashes, twice)])]
             found.append(anchors)
             rows.append(len(anchors))
-        yield pa.record_batch([b["text_key"].take(pa.array(np.repeat(np.arange(len(rows)), rows))),
-                               pa.array(np.concatenate(found))], ["text_key", "anchor"])
+        yield pa.record_batch([b["digest"].take(pa.array(np.repeat(np.arange(len(rows)), rows))),
+                               pa.array(np.concatenate(found))], ["digest", "anchor"])
 
 
 def _window_rows(batches):
@@ -121,26 +121,30 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first place in order of id and word. Neighbouring passages of different
     groups may overlap.
     """
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
     kind = keyed.schema["id"].dataType.simpleString()
-    found = saved(keyed.select("text_key", "text").mapInArrow(_anchor_rows, "text_key bigint, anchor bigint"),
-                  "passage-anchors")
+    found = saved(keyed.select("digest", "text").mapInArrow(_anchor_rows, "digest string, anchor bigint"),
+                  "passage-anchors", "zstd")
     twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = found.join(twice, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    met = found.join(twice, "anchor", "left_semi").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
     # Copies of a whole text are looked at once and counted.
-    texts = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.min("id").alias("id"),
-                                          F.count(F.lit(1)).alias("copies"))
-    seen = saved(texts.join(met, "text_key").select("text_key", "id", "copies", "text", "anchors").mapInArrow(
+    texts = keyed.groupBy("digest").agg(F.first("text").alias("text"), F.min("id").alias("id"),
+                                        F.count(F.lit(1)).alias("copies"))
+    # Windows name their text by its smallest id and a short hash, which tells texts apart whose ids are equal.
+    short = F.xxhash64("digest").alias("text_key")
+    seen = saved(texts.join(met, "digest").select(short, "id", "copies", "text", "anchors").mapInArrow(
         _window_rows, f"text_key bigint, id {kind}, copies bigint, place int, window bigint, again boolean"),
                  "windows", "zstd")
     counts = seen.groupBy("window").agg(F.sum("copies").alias("places"), F.min("id").alias("group_id")).filter("places > 1")
     passages = (seen.join(counts, "window")
                 .select("text_key", "id", "place", "group_id", "places",
                         (F.col("again") | ~F.col("id").eqNullSafe(F.col("group_id"))).alias("removed"))
-                .repartition("text_key").sortWithinPartitions("text_key", "place")
+                .repartition("text_key", "id").sortWithinPartitions("text_key", "id", "place")
                 .mapInArrow(_joined, f"text_key bigint, id {kind}, group_id {kind}, removed boolean, "
                                      "first_word int, end_word int, places bigint"))
-    copies = keyed.select("text_key", F.col("id").alias("copy"))
-    return passages.join(copies, "text_key").select(
+    first = keyed.groupBy("digest").agg(F.min("id").alias("first_id"))
+    copies = keyed.select("digest", F.col("id").alias("copy")).join(first, "digest").select(short, "first_id", "copy")
+    same = (passages.text_key == copies.text_key) & passages.id.eqNullSafe(copies.first_id)
+    return passages.join(copies, same).select(
         F.col("copy").alias(id_col), "first_word", "end_word", "group_id", "places",
         (F.col("removed") | ~F.col("copy").eqNullSafe(F.col("id"))).alias("removed"))
