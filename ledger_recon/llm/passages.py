@@ -121,9 +121,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first place in order of id and word. Neighbouring passages of different
     groups may overlap.
     """
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("digest"))
     kind = keyed.schema["id"].dataType.simpleString()
-    found = saved(keyed.select("digest", "text").mapInArrow(_anchor_rows, "digest string, anchor bigint"),
+    found = saved(keyed.select("digest", "text").mapInArrow(_anchor_rows, "digest binary, anchor bigint"),
                   "passage-anchors", "zstd")
     twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = found.join(twice, "anchor", "left_semi").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
