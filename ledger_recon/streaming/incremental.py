@@ -2,8 +2,9 @@
 
 Each micro-batch lands its new rows (copies dropped on the landing id, also
 across batches), finds the scopes it touches, recomputes the batch job for
-exactly those scopes from everything landed so far, and replaces their
-partitions of the result table. Other scopes are not read or written.
+exactly those scopes from everything landed so far, and replaces their rows of
+the result table. Tables have folders for periods and batches, not for scopes,
+so that a batch costs as much as its rows, however many filers they come from.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def _scope_job(spark: SparkSession, sources: dict, out_dir: str, compute, max_fi
         for n, rows in split_tables(batch, names).items():
             append_new_rows(spark, rows, os.path.join(out_dir, "landed", n))
         for result_name, df in compute(_landed(spark, out_dir, names, touched)).items():
-            replace_scopes(df, touched, os.path.join(out_dir, result_name), list(SCOPE))
+            replace_scopes(df, touched, os.path.join(out_dir, result_name), SCOPE, batch_id)
         batch.unpersist()
     run_batches(union_streams(spark, sources, max_files), handle, os.path.join(out_dir, "_checkpoint"))
 
@@ -74,7 +75,7 @@ def incremental_purchase_reconciliation(spark, sources: dict, out_dir: str, max_
 
 def current(spark: SparkSession, out_dir: str, name: str, like: DataFrame) -> DataFrame:
     """The current rows of an incrementally maintained result table."""
-    return read_current(spark, os.path.join(out_dir, name), like.schema, like.columns)
+    return read_current(spark, os.path.join(out_dir, name), like.schema, like.columns, SCOPE)
 
 
 # Document key of the current portal snapshot.
@@ -102,13 +103,13 @@ def portal_snapshot_upsert(spark, sources: dict, out_dir: str, max_files=None) -
             rows = d if rows is None else rows.unionByName(d)
         touched = rows.select(*SCOPE).distinct().checkpoint()
         like = rows.limit(0)
-        old = (same_partitions(read_current(spark, path, like.schema, like.columns), touched, "return_period")
+        old = (same_partitions(read_current(spark, path, like.schema, like.columns, SCOPE, before=batch_id), touched, "return_period")
                .join(touched, list(SCOPE), "left_semi"))
         merged = (rows.unionByName(old).groupBy(*DOCUMENT_KEY).agg(
             F.max_by(F.struct(*cols), F.struct("loaded_at", "src_file", "row_no")).alias("best"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("line_ids")))).alias("line_ids"))
             .select(*DOCUMENT_KEY, *[F.col(f"best.{c}").alias(c) for c in cols], "line_ids"))
-        replace_scopes(merged, touched, path, list(SCOPE))
+        replace_scopes(merged, touched, path, SCOPE, batch_id)
         batch.unpersist()
     run_batches(union_streams(spark, sources, max_files), handle, os.path.join(out_dir, "_checkpoint"))
 
@@ -121,7 +122,7 @@ def snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructField("src_file", T.StringType()), T.StructField("row_no", T.IntegerType()),
         T.StructField("taxable_value", T.DoubleType()), T.StructField("line_ids", T.ArrayType(T.LongType())),
     ])
-    df = read_current(spark, os.path.join(out_dir, "snapshot"), schema, schema.fieldNames())
+    df = read_current(spark, os.path.join(out_dir, "snapshot"), schema, schema.fieldNames(), SCOPE)
     return df.withColumn("versions", F.size("line_ids").cast("long")).select(*SNAPSHOT_COLUMNS)
 
 
@@ -142,20 +143,20 @@ def streaming_books_quarantine(spark, source: str, out_dir: str) -> None:
             raise q.exception()
 
 
-def _monitor_job(spark, sources: dict, out_dir: str, project, keys, partition_by, aggregate, max_files=None,
+def _monitor_job(spark, sources: dict, out_dir: str, project, keys, scope, aggregate, max_files=None,
                  announce=lambda rows: None):
-    """Land projected rows once per key, then re-aggregate the partitions they touch."""
+    """Land projected rows once per key, then re-aggregate the scopes they touch."""
     landed_path = os.path.join(out_dir, "landed")
     result_path = os.path.join(out_dir, "result")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = project(batch).persist()
-        touched = rows.select(*partition_by).distinct().checkpoint()
+        touched = rows.select(*scope).distinct().checkpoint()
         announce(rows)
-        append_new_rows(spark, rows, landed_path, keys=keys, partition_by=partition_by)
-        landed = (same_partitions(read_or_empty(spark, landed_path, rows.schema), touched, partition_by[-1])
-                  .join(touched, list(partition_by), "left_semi"))
-        replace_scopes(aggregate(landed), touched, result_path, list(partition_by))
+        append_new_rows(spark, rows, landed_path, keys=keys, partition_by=scope[-1:])
+        landed = (same_partitions(read_or_empty(spark, landed_path, rows.schema), touched, scope[-1])
+                  .join(touched, list(scope), "left_semi"))
+        replace_scopes(aggregate(landed), touched, result_path, scope, batch_id)
         rows.unpersist()
     run_batches(union_streams(spark, sources, max_files), handle, os.path.join(out_dir, "_checkpoint"))
 

@@ -99,36 +99,42 @@ def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys=("line_id",),
-                    partition_by=("filer_gstin", "return_period")) -> None:
+                    partition_by=("return_period",)) -> None:
     """Append rows whose key is not yet in the table at ``path``; copies within the batch once.
 
     Copies agree in all columns, so keys are looked up only under the values
-    that the batch has in the last partition column.
+    that the batch has in the last partition column. Partition columns must
+    have few values, as each value gets a file of its own.
     """
     existing = same_partitions(read_or_empty(spark, path, rows.schema), rows, partition_by[-1]).select(*keys)
     new = rows.dropDuplicates(list(keys)).join(existing, list(keys), "left_anti").checkpoint()
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def replace_scopes(result: DataFrame, touched: DataFrame, path: str, scope) -> None:
-    """Replace exactly the touched scopes' partitions of the result table.
+def replace_scopes(result: DataFrame, touched: DataFrame, path: str, scope, batch_id: int) -> None:
+    """Make ``result`` the current rows of exactly the touched scopes in the table at ``path``.
 
-    A marker row per touched scope (``_marker`` true) makes every touched
-    partition present in the write, so a scope whose result became empty is
-    replaced too; readers drop the markers. The result is materialised first
-    so the write never reads the table it replaces.
+    Each batch writes one folder, whatever the number of scopes, and leaves the
+    others as they are. :func:`read_current` takes a scope's rows from the last
+    batch that touched it. A marker row per touched scope (``_marker`` true) makes
+    this hold for a scope whose result became empty too. A batch that is run
+    again replaces its own folder, so ``result`` must not read from that.
     """
     cols = [c for c in result.columns if c not in scope]
     markers = touched.select(*scope, *[F.lit(None).cast(result.schema[c].dataType).alias(c) for c in cols])
-    out = (result.withColumn("_marker", F.lit(False))
-           .unionByName(markers.withColumn("_marker", F.lit(True)))).checkpoint()
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*scope).parquet(path))
-
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType, columns) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("_marker", T.BooleanType(), True)])
-    return read_or_empty(spark, path, full).filter(~F.col("_marker")).select(*columns)
+    out = result.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
+    (out.hint("rebalance", scope[-1]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(scope[-1]).parquet(f"{path}/batch_id={batch_id}"))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType, columns, scope, before: int | None = None) -> DataFrame:
+    """The current rows of a table kept by :func:`replace_scopes`, or those before a batch."""
+    full = T.StructType([*schema.fields, T.StructField("_marker", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+    rows = read_or_empty(spark, path, full)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    last = rows.filter("_marker").groupBy(*scope).agg(F.max("batch_id").alias("batch_id"))
+    return rows.filter("not _marker").join(last, [*scope, "batch_id"], "left_semi").select(*columns)
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
