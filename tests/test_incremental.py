@@ -31,3 +31,13 @@ def test_purchase_exceptions_of_many_filers(spark, tmp_path):
     found = incremental.current(spark, out, "purchase_exceptions", like).collect()
     assert sorted(map(tuple, found)) == [(f, "042023", "books_only") for f in FILERS[1:]]
     assert len(folders(out)) < len(FILERS) / 2
+
+
+def test_sales_exceptions_of_many_filers(spark, tmp_path):
+    rows = [{"filer_gstin": f, "invoice_number": "1", "taxable_value": 100.0} for f in FILERS]
+    out = str(tmp_path / "out")
+    incremental.incremental_sales_reconciliation(spark, arrive(spark, tmp_path, sales_books=rows, sales_portal=rows[:1]), out)
+    like = spark.createDataFrame([], "filer_gstin string, return_period string, side string")
+    found = incremental.current(spark, out, "sales_exceptions", like).collect()
+    assert sorted(map(tuple, found)) == [(f, "042023", "books_only") for f in FILERS[1:]]
+    assert len(folders(out)) < len(FILERS) / 2
