@@ -1,8 +1,10 @@
 """Incremental results over made-up ledgers of many filers."""
 
+import datetime as dt
 from pathlib import Path
 
 from ledger_recon.streaming import incremental
+from ledger_recon.streaming.landing import read_current
 from tests.conftest import make_rows
 
 FILERS = [f"29AAAAA{i:04d}A1Z5" for i in range(30)]
@@ -41,3 +43,17 @@ def test_sales_exceptions_of_many_filers(spark, tmp_path):
     found = incremental.current(spark, out, "sales_exceptions", like).collect()
     assert sorted(map(tuple, found)) == [(f, "042023", "books_only") for f in FILERS[1:]]
     assert len(folders(out)) < len(FILERS) / 2
+
+
+def test_late_arrivals_of_many_filers(spark, tmp_path):
+    out = tmp_path / "out"
+    late = [{"filer_gstin": f, "loaded_at": dt.datetime(2024, 5, 1), "src_file": "a"} for f in FILERS]
+    for number, arrival in enumerate((late, [{**late[0], "src_file": "b"}])):
+        sources = arrive(spark, tmp_path, number, portal_invoices=arrival)
+        incremental.late_arrival_alerts(spark, sources, str(out))
+    assert spark.read.parquet(str(out / "alerts")).count() == len(FILERS)
+    schema = "table_name string, filer_gstin string, return_period string, late_rows long, late_files long"
+    found = read_current(spark, str(out / "result"), spark.createDataFrame([], schema).schema,
+                         ["filer_gstin", "late_rows", "late_files"], ("table_name", "filer_gstin", "return_period"))
+    assert {tuple(r) for r in found.collect()} == {(FILERS[0], 2, 2), *((f, 1, 1) for f in FILERS[1:])}
+    assert len(folders(out)) < len(FILERS) / 2
