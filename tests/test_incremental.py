@@ -57,3 +57,14 @@ def test_late_arrivals_of_many_filers(spark, tmp_path):
                          ["filer_gstin", "late_rows", "late_files"], ("table_name", "filer_gstin", "return_period"))
     assert {tuple(r) for r in found.collect()} == {(FILERS[0], 2, 2), *((f, 1, 1) for f in FILERS[1:])}
     assert len(folders(out)) < len(FILERS) / 2
+
+
+def test_supplier_summaries_of_many_filers(spark, tmp_path):
+    bills = [{"filer_gstin": f, "gstin": SUPPLIER, "basic_value": 100.0} for f in FILERS]
+    out = str(tmp_path / "out")
+    incremental.incremental_supplier_summary(
+        spark, arrive(spark, tmp_path, purchase_books=bills, portal_invoices=[], portal_notes=[]), out)
+    like = spark.createDataFrame([], "filer_gstin string, return_period string, party_id string, is_same boolean")
+    found = incremental.current(spark, out, "supplier_summary", like).collect()
+    assert sorted(map(tuple, found)) == [(f, "042023", SUPPLIER, False) for f in FILERS]
+    assert len(folders(out)) < len(FILERS) / 2
