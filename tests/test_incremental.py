@@ -68,3 +68,15 @@ def test_supplier_summaries_of_many_filers(spark, tmp_path):
     found = incremental.current(spark, out, "supplier_summary", like).collect()
     assert sorted(map(tuple, found)) == [(f, "042023", SUPPLIER, False) for f in FILERS]
     assert len(folders(out)) < len(FILERS) / 2
+
+
+def test_snapshot_of_many_filers(spark, tmp_path):
+    out = str(tmp_path / "out")
+    first = [{"filer_gstin": f, "supplier_gstin": SUPPLIER, "invoice_number": n, "taxable_value": 1.0} for f in FILERS for n in "AB"]
+    later = {**first[0], "taxable_value": 2.0, "loaded_at": dt.datetime(2024, 6, 1)}
+    for number, arrival in enumerate((first, [later])):
+        sources = arrive(spark, tmp_path, number, portal_invoices=arrival, portal_notes=[])
+        incremental.portal_snapshot_upsert(spark, sources, out)
+    found = [(r.filer_gstin, r.invoice_number, r.taxable_value, r.versions) for r in incremental.snapshot(spark, out).collect()]
+    assert sorted(found) == sorted([(FILERS[0], "A", 2.0, 2), *((r["filer_gstin"], r["invoice_number"], 1.0, 1) for r in first[1:])])
+    assert len(folders(out)) < len(FILERS) / 2
