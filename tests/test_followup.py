@@ -9,6 +9,7 @@ from ledger_recon.functions.dates import parse_date
 from ledger_recon.functions.text import stripped
 from ledger_recon.operators.components import connected_components
 from ledger_recon.plans import batch, followup, portal, sales
+from ledger_recon.plans.batch import write_partitioned
 from ledger_recon.plans.purchases import PurchaseLines
 from ledger_recon.plans.reports import write_reports
 from ledger_recon.plans.suggestions import related_supplier_groups
@@ -61,6 +62,14 @@ def test_one_report_file_per_scope(spark):
     assert [f.value for f in files] == ["line 1\nline 2\nline 3\n"] * 9
 
 
+def test_a_scope_is_not_spread_over_many_files(spark):
+    rows = spark.range(1600).select((F.col("id") % 40).cast("string").alias("filer_gstin"), F.lit("042023").alias("return_period"), "id")
+    out = new_run_dir(spark, "test-tables")
+    write_partitioned(rows.repartition(16), out)
+    written = spark.read.parquet(out)
+    assert written.count() == 1600 and len(written.inputFiles()) < 80
+
+
 def test_a_chain_of_suppliers_is_one_group(spark):
     """Each supplier shares a name with the next one, and the last two a PAN."""
     n = 2100
