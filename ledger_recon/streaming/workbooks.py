@@ -1,9 +1,10 @@
 """Watch a landing folder and bind each new workbook as it arrives.
 
-A file stream of ``binaryFile`` rows picks up new ``.xlsx`` files, a few per
-micro-batch. Each batch parses its files on the executors, validates and
-binds them, and writes its bound lines, outcomes and unreadable files into a
-``batch_id`` partition of each table. A replayed batch rewrites only its own
+A file stream of ``binaryFile`` rows picks up new ``.xlsx`` files. A micro-batch
+takes all that wait, up to a total size, so that the executors share them.
+Each batch parses its files on the executors, validates and binds them, and
+writes its bound lines, outcomes and unreadable files into a ``batch_id``
+partition of each table. A replayed batch rewrites only its own
 partition, and the stream's checkpoint makes every file processed once.
 """
 
@@ -19,6 +20,8 @@ from ledger_recon.sources import sheets
 from ledger_recon.sources.workbooks import PARSED, _parse_batches, relative_name
 from ledger_recon.streaming.landing import read_or_empty, run_batches
 
+#: A micro-batch takes waiting workbooks up to this size in all.
+BATCH_BYTES = 1 << 30
 OUTCOME_COLUMNS = ("file_id", "file_name", "kind", "reason", "lines")
 BINARY_FILE = T.StructType([
     T.StructField("path", T.StringType(), False), T.StructField("modificationTime", T.TimestampType(), False),
@@ -36,11 +39,12 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def workbook_stream_ingest(spark: SparkSession, folder: str, out_dir: str, file_id=default_file_id,
-                           file_name=None, max_files: int = 1) -> None:
+                           file_name=None, max_files: int | None = None) -> None:
     """Bind workbooks arriving under ``folder`` into the sales and purchase line tables."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
     name_of = file_name or (lambda c: c)
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.xlsx")
-              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files)
+              .option("recursiveFileLookup", "true").option(*limit)
               .load(folder).select("path", "content"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

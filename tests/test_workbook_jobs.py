@@ -8,6 +8,7 @@ import pytest
 
 from ledger_recon.plans import workbook_jobs
 from ledger_recon.sources.workbooks import parse_workbook
+from ledger_recon.streaming import workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -135,3 +136,15 @@ def test_cell_kinds(tmp_path):
     rows = parse_workbook("w", (tmp_path / "w.xlsx").read_bytes())
     assert [r[1:5] for r in rows] == [
         ("s", 0, 3, ["text", "0.00000015", "2023-04-03", "2023-04-03 14:24:00", None, "12.0", ""]), ("none", 1, 0, [])]
+
+
+def test_waiting_workbooks_are_bound_together(spark, tmp_path):
+    for i in range(6):
+        save_workbook(tmp_path / "in" / f"{i}_local.xlsx", {"b2b": {1: HEADERS, 2: sale(str(i))}})
+    for late in (False, True):
+        if late:
+            save_workbook(tmp_path / "in" / "late_local.xlsx", {"b2b": {1: HEADERS, 2: sale("7"), 3: sale("8")}})
+        workbooks.workbook_stream_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    found = {(r.file_name, r.reason, r.lines) for r in workbooks.outcomes(spark, str(tmp_path / "out")).collect()}
+    assert found == {*((f"{i}_local.xlsx", None, 1) for i in range(6)), ("late_local.xlsx", None, 2)}
+    assert {p.name for p in (tmp_path / "out" / "outcomes").glob("batch_id=*")} == {"batch_id=0", "batch_id=1"}
