@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_recon.llm import buckets, jobs, paragraphs, passages, repeated_spans, simhash
 from ledger_recon.llm.suffix_runs import decoded, front_coded, merged
+from ledger_recon.session import saved
 
 
 def invented(rnd, words):
@@ -199,3 +201,12 @@ def test_empty_tables(spark):
     assert paragraphs.repeated_paragraphs(empty).count() == 0
     assert passages.repeated_passages(empty).count() == 0
     assert repeated_spans.without_repeats(empty).count() == 0
+
+
+def test_bucket_sizes_are_never_broadcast(spark):
+    """A small table can explode to any number of buckets, which must not be gathered on the driver."""
+    items = saved(spark.range(100).select(F.col("id").alias("item")), "items")
+    rows = items.select("item", F.explode(F.sequence(F.col("item"), F.col("item") + 60)).alias("key"))
+    dealt = buckets.tiled(rows, "key", "item")
+    assert "Broadcast" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert dealt.count() == 61 * 100 - 2
