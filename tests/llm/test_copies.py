@@ -210,3 +210,8 @@ def test_bucket_sizes_are_never_broadcast(spark):
     dealt = buckets.tiled(rows, "key", "item")
     assert "Broadcast" not in dealt._jdf.queryExecution().executedPlan().toString()
     assert dealt.count() == 61 * 100 - 2
+
+
+def test_links_of_fingerprints_need_no_broadcast(spark):
+    prints = saved(spark.range(100).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    assert "Broadcast" not in simhash.hamming_links(prints)._jdf.queryExecution().executedPlan().toString()
