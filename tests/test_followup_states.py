@@ -40,6 +40,17 @@ def test_a_difference_of_exactly_ten_rupees_clears(spark):
     assert {(r.side, r.taxable) for r in got} == {("books_only", Decimal("3000.00")), ("portal_only", Decimal("3010.01"))}
 
 
+def test_written_lines_keep_copies_apart(spark):
+    """A row delivered twice counts once in the totals, and the ledgers aren't read again."""
+    books = make_rows(spark, "purchase_books", [{"gstin": "S", "basic_value": 500.0}, {"basic_value": 9.0}])
+    invoices = make_rows(spark, "portal_invoices", [{"line_id": 7, "row_no": 1, "supplier_gstin": "S", "taxable_value": 500.0}] * 2)
+    lines = PurchaseLines(books, invoices, make_rows(spark, "portal_notes", []))
+    written = lines.written()
+    assert written.books.inputFiles() and written.portal_all.inputFiles()
+    want, got = (purchases.supplier_summary(x).collect() for x in (lines, written))
+    assert got == want and [r.taxable_portal for r in got] == [500]
+
+
 @pytest.mark.parametrize("at", [dt.datetime(2023, 8, 1), dt.datetime(2024, 3, 9), dt.datetime(2025, 1, 1)])
 def test_lifetimes_hold_what_a_run_at_any_time_finds(spark, data_dir, at):
     t = Ledgers(spark, str(data_dir / "odd"))
