@@ -89,3 +89,9 @@ def test_tolerance_sweep_never_grows(spark):
     sweep = sorted((r.tolerance, r.flagged) for r in purchases.tolerance_sweep(purchases.supplier_summary(lines)).collect())
     flagged = [f for _, f in sweep]
     assert flagged == sorted(flagged, reverse=True)
+
+
+def test_totals_shuffle_portal_lines_once(spark):
+    lines = PurchaseLines(*(make_rows(spark, t, []) for t in ("purchase_books", "portal_invoices", "portal_notes")))
+    plan = lines.portal_amounts.groupBy(*purchases.PARTY).count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
