@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from ledger_recon.plans import splits
-from ledger_recon.plans.purchases import PurchaseLines
+from ledger_recon.plans.purchases import PurchaseLines, flagged_lines
 from tests.conftest import make_rows
 
 
@@ -42,3 +42,15 @@ def test_split_invoices_are_named_once(spark):
     found = {(r.side, r.line_id, tuple(r.part_line_ids), r.same_number, int(r.tax_diff)) for r in splits.split_invoices(lines).collect()}
     # 600 + 100 would explain line 2 as well, but 600 belongs to the invoice whose number it bears.
     assert found == {("books", 1, (20, 21), 2, 1), ("portal", 23, (3, 4), 2, 1)}
+
+
+def test_copies_are_dropped_from_lines_of_flagged_suppliers_only(spark):
+    rows = [{"line_id": i, "supplier_gstin": s, "taxable_value": 70.0} for i, s in ((20, "S1"), (20, "S1"), (21, "S1"), (22, "S2"))]
+    lines = PurchaseLines(make_rows(spark, "purchase_books", []), make_rows(spark, "portal_invoices", rows), make_rows(spark, "portal_notes", []))
+    summary = spark.createDataFrame([("27AAAAA0000A1Z5", "042023", "S1", "Firm", False)],
+                                    "filer_gstin string, return_period string, party_id string, party_name string, is_same boolean")
+    portal = flagged_lines(lines, summary, distinct=True)[1]
+    assert sorted(r.line_id for r in portal.collect()) == [20, 21]
+    # Columns that are not asked for would have to be compared and shuffled too.
+    plan = portal._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "src_file" in line]
