@@ -62,7 +62,9 @@ def reviewed_pairs(lines: PurchaseLines, reviews: DataFrame) -> DataFrame:
             .select(F.col("books_line_id").alias("b_line_id"), F.col("invoice_line_id").alias("p_line_id"),
                     F.col("made.reviewed_at").alias("reviewed_at"), F.col("made.accepted").cast("double").alias("accepted")))
     books = _side(_described(lines.books, "books"), "b")
-    invoices = _side(_described(lines.portal.filter("part = 0"), "portal"), "p").drop(*PARTY)
+    # Dealt by id, so that neither dropping re-delivered copies nor the join shuffles them again.
+    invoices = (_side(_described(lines.portal_all.filter("part = 0"), "portal"), "p").drop(*PARTY)
+                .repartition("p_line_id").distinct())
     return with_features(last.join(books, "b_line_id").join(invoices, "p_line_id"))
 
 
@@ -94,7 +96,7 @@ def candidate_pairs(lines: PurchaseLines) -> DataFrame:
     left = saved(unmatched_lines(*flagged_lines(lines, summary, distinct=True)), "unmatched-lines")
     books = _described(left.filter("side = 'books_only'"), "books")
     invoices = _described(left.filter("side = 'portal_only'"), "portal").join(
-        lines.portal.filter("part = 0").select("line_id"), "line_id", "left_semi").select(*PARTY, *LINE)
+        lines.portal_all.filter("part = 0").select("line_id"), "line_id", "left_semi").select(*PARTY, *LINE)
 
     def signs(df):
         number = F.when(F.col("number") != "", F.transform(_without_one(F.col("number")), lambda n: F.concat(F.lit("n"), n)))

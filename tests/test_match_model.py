@@ -37,6 +37,12 @@ def test_the_last_decision_counts(spark):
     assert {(r.b_line_id, r.p_line_id, r.accepted, r.same_number, r.same_day) for r in got} == {(1, 20, 1.0, 1.0, 1.0), (2, 22, 0.0, 0.0, 0.0)}
 
 
+def test_reviewed_invoices_are_shuffled_without_columns_that_pairs_do_not_need(spark):
+    pairs = match_model.reviewed_pairs(ledgers(spark), reviews(spark, (1, 20, True, 1)))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "src_file" in line]
+
+
 def test_pairs_with_something_in_common_are_proposed(spark):
     got = match_model.candidate_pairs(ledgers(spark)).collect()
     assert {(r.b_line_id, r.p_line_id) for r in got} == {(1, 20), (2, 21), (1, 21), (2, 20)}
