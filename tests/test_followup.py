@@ -1,6 +1,7 @@
 """Reruns on corrected data, supplier groups, and the follow-up jobs, on small hand-made ledgers."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def test_one_report_file_per_scope(spark):
     write_reports(lines, out)
     files = spark.read.text(out, wholetext=True).select("value").collect()
     assert [f.value for f in files] == ["line 1\nline 2\nline 3\n"] * 9
+    assert not list(Path(out.removeprefix("file:")).rglob("*.crc"))
 
 
 def test_a_scope_is_not_spread_over_many_files(spark):
