@@ -73,6 +73,15 @@ def test_a_scope_is_not_spread_over_many_files(spark):
     assert not list(Path(out.removeprefix("file:")).rglob("*.crc"))
 
 
+def test_numbered_portal_lines_are_compared_without_columns_that_causes_do_not_need(spark):
+    row = {"line_id": 20, "supplier_gstin": SUPPLIER, "invoice_number": "A-1", "taxable_value": 70.0}
+    lines = PurchaseLines(*(make_rows(spark, t, r) for t, r in (("purchase_books", []), ("portal_invoices", [row, row]), ("portal_notes", [row]))))
+    portal = followup._numbered_lines(lines)["portal"]
+    assert portal.count() == 2
+    plan = portal._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "src_file" in line]
+
+
 def test_a_chain_of_suppliers_is_one_group(spark):
     """Each supplier shares a name with the next one, and the last two a PAN."""
     n = 2100
