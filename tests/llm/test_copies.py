@@ -184,6 +184,13 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch, most_in_group):
         assert spans == sorted(set(spans)) and r.n_bytes - len(r.kept) == sum(spans[1::2]) - sum(spans[::2])
 
 
+def test_copies_of_a_text_do_not_break_up_its_spans(spark):
+    text = " ".join(map(str, range(300)))
+    rows = spark.createDataFrame([(text,)] * 20, "text string").coalesce(1)
+    found = repeated_spans.repeated_spans(rows, most_in_group=5).collect()
+    assert [[tuple(s) for s in r.spans] for r in found] == [[(0, len(text))]]
+
+
 def test_merging_front_coded_runs():
     rnd = random.Random(4)
     for _ in range(300):
